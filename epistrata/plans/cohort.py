@@ -15,7 +15,7 @@ uniqueness checks read only the key column.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +50,8 @@ class CohortOptions:
     hospital_key: str = "patid"
     # Keep only rows delivered before this instant (UTC text), e.g. a data lock.
     delivered_before: str | None = None
-    output_names: dict = field(default_factory=dict)
+    # (condition key, output name) pairs chosen by a condition map.
+    output_names: tuple = ()
 
 
 @dataclass
@@ -105,7 +106,7 @@ def stacked_extracts(inputs: CohortInputs, opts: CohortOptions = CohortOptions()
         kept_a = drop_migrated(kept_a, b, inputs.migrations, opts.practice_col)
     stacked = union_sources(kept_b.withColumn(SOURCE_COL, F.lit("B")),
                             kept_a.withColumn(SOURCE_COL, F.lit("A")))
-    stacked = coalesce_sources(blank_to_null(stacked), opts.output_names or None)
+    stacked = coalesce_sources(blank_to_null(stacked), dict(opts.output_names) or None)
     return stacked, quarantine
 
 
