@@ -44,7 +44,7 @@ def _d(value: dt.date) -> Column:
     return F.lit(value)
 
 
-def _strata_union(breakdowns: Sequence[Sequence[str]]) -> list[str]:
+def strata_union(breakdowns: Sequence[Sequence[str]]) -> list[str]:
     cols: list[str] = []
     for b in breakdowns:
         for c in b:
@@ -72,42 +72,44 @@ def incidence_flags(study: Study, a: dt.date, b: dt.date, index: Column, end: Co
     return incident, at_risk, days
 
 
-def rate_cells(cohort: DataFrame, study: Study, conditions: Sequence[str],
-               strata: Sequence[str] = (), measures: Sequence[str] = (INCIDENCE, PREVALENCE)) -> DataFrame:
-    """Fine-grained counts: one row per measure, condition, strata values and study date.
+def cell_aggregate(rows: DataFrame, study: Study, conditions: Sequence[str], strata: Sequence[str] = (),
+                   measures: Sequence[str] = (INCIDENCE, PREVALENCE)) -> DataFrame:
+    """The one aggregate of the rate work: one row per condition and strata values.
 
-    Columns: Measure, Condition, strata..., Date, period_end (incidence only), Numerator,
-    days_at_risk, rows_not_at_risk (incidence), population (prevalence). Every strata
-    combination present in the cohort gets every date, zeros included.
+    Study dates are columns (``in<k>``, ``id<k>``, ``ir<k>`` per incidence period and
+    ``pn<k>``, ``pp<k>`` per prevalence date) plus ``rows``. It is a plain streaming-safe
+    aggregate, so the same function serves batch and Structured Streaming.
     """
     strata = list(strata)
-    base = fill_strata(cohort.select(quote(study.index_col), quote(study.end_col),
-                                     *[quote(s) for s in strata], *[quote(c) for c in conditions]), strata)
+    base = fill_strata(rows.select(quote(study.index_col), quote(study.end_col),
+                                   *[quote(s) for s in strata], *[quote(c) for c in conditions]), strata)
     stacked = stack_conditions(base, conditions, [study.index_col, study.end_col, *strata])
     i, x, e = F.col(quote(study.index_col)), F.col(quote(study.end_col)), F.col("EVENT_DATE")
-
     aggs = [F.count(F.lit(1)).alias("rows")]
-    inc_periods = study.incidence_periods() if INCIDENCE in measures else []
-    prev_dates = study.prevalence_dates() if PREVALENCE in measures else []
-    for k, (a, b) in enumerate(inc_periods):
+    for k, (a, b) in enumerate(study.incidence_periods() if INCIDENCE in measures else []):
         incident, at_risk, days = incidence_flags(study, a, b, i, x, e)
         aggs += [F.count_if(incident).alias(f"in{k}"),
                  F.sum(F.when(at_risk, days)).alias(f"id{k}"),
                  F.count_if(at_risk).alias(f"ir{k}")]
-    for k, d in enumerate(prev_dates):
+    for k, d in enumerate(study.prevalence_dates() if PREVALENCE in measures else []):
         in_fu = (i <= _d(d)) & (x >= _d(d))
         aggs += [F.count_if(in_fu & (e <= _d(d))).alias(f"pn{k}"),
                  F.count_if(in_fu).alias(f"pp{k}")]
-    wide = stacked.groupBy("Condition", *[quote(s) for s in strata]).agg(*aggs)
+    return stacked.groupBy("Condition", *[quote(s) for s in strata]).agg(*aggs)
+
 
+def stack_cells(wide: DataFrame, study: Study, strata: Sequence[str] = (),
+                measures: Sequence[str] = (INCIDENCE, PREVALENCE)) -> DataFrame:
+    """One row per measure, condition, strata values and study date from ``cell_aggregate``."""
+    strata = list(strata)
     entries = []
-    for k, (a, b) in enumerate(inc_periods):
+    for k, (a, b) in enumerate(study.incidence_periods() if INCIDENCE in measures else []):
         entries.append(F.struct(F.lit(INCIDENCE).alias("Measure"), _d(a).alias("Date"), _d(b).alias("period_end"),
                                 F.col(f"in{k}").alias("Numerator"),
                                 F.coalesce(F.col(f"id{k}").cast("long"), F.lit(0).cast("long")).alias("days_at_risk"),
                                 (F.col("rows") - F.col(f"ir{k}")).alias("rows_not_at_risk"),
                                 F.lit(None).cast("long").alias("population")))
-    for k, d in enumerate(prev_dates):
+    for k, d in enumerate(study.prevalence_dates() if PREVALENCE in measures else []):
         entries.append(F.struct(F.lit(PREVALENCE).alias("Measure"), _d(d).alias("Date"),
                                 F.lit(None).cast("date").alias("period_end"),
                                 F.col(f"pn{k}").alias("Numerator"), F.lit(None).cast("long").alias("days_at_risk"),
@@ -118,6 +120,26 @@ def rate_cells(cohort: DataFrame, study: Study, conditions: Sequence[str],
                        "days_at_risk", "rows_not_at_risk", "population")
 
 
+def rate_cells(cohort: DataFrame, study: Study, conditions: Sequence[str],
+               strata: Sequence[str] = (), measures: Sequence[str] = (INCIDENCE, PREVALENCE)) -> DataFrame:
+    """Fine-grained counts: one row per measure, condition, strata values and study date.
+
+    Columns: Measure, Condition, strata..., Date, period_end (incidence only), Numerator,
+    days_at_risk, rows_not_at_risk (incidence), population (prevalence). Every strata
+    combination present in the cohort gets every date, zeros included.
+    """
+    return stack_cells(cell_aggregate(cohort, study, conditions, strata, measures), study, strata, measures)
+
+
+def rates_from_cell_aggregate(wide: DataFrame, study: Study, breakdowns: Sequence[Sequence[str]] | None = None,
+                              include_overall: bool = True,
+                              measures: Sequence[str] = (INCIDENCE, PREVALENCE)) -> DataFrame:
+    """Crude rates from a ``cell_aggregate`` result (used by the streaming form)."""
+    breakdowns = [tuple(b) for b in (study.breakdowns if breakdowns is None else breakdowns)]
+    cells = stack_cells(wide, study, strata_union(breakdowns), measures)
+    return add_rates(roll_up_cells(cells, breakdowns, include_overall), study)
+
+
 def _grouping_bits(cols: Sequence[str], subset: Sequence[str]) -> int:
     n = len(cols)
     return sum(1 << (n - 1 - i) for i, c in enumerate(cols) if c not in subset)
@@ -130,7 +152,7 @@ def roll_up_cells(cells: DataFrame, breakdowns: Sequence[Sequence[str]], include
     '' for Overall) and ``Levels`` (the values as an array, kept for standardisation).
     Breakdowns that name the same columns in another order share one grouping set.
     """
-    cols = _strata_union(breakdowns)
+    cols = strata_union(breakdowns)
     keys = ["Measure", "Condition", "Date", "period_end"]
     sets: list[tuple[str, ...]] = []
     labels: dict[int, list[tuple[str, ...]]] = {}
@@ -193,7 +215,7 @@ def crude_rates(cohort: DataFrame, study: Study, conditions: Sequence[str] | Non
     """
     conditions = list(conditions) if conditions is not None else condition_columns_of(cohort)
     breakdowns = [tuple(b) for b in (study.breakdowns if breakdowns is None else breakdowns)]
-    cells = rate_cells(cohort, study, conditions, _strata_union(breakdowns), measures)
+    cells = rate_cells(cohort, study, conditions, strata_union(breakdowns), measures)
     totals = roll_up_cells(cells, breakdowns, include_overall)
     return add_rates(totals, study)
 

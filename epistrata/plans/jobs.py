@@ -20,6 +20,8 @@ from ..operators.dedup import deduplicate
 from ..session import new_scratch_path
 from ..sources import extracts as X
 from ..sources import tables as t
+from ..streaming.publish import current_publication, publish_stages
+from ..streaming.rates import current_rates, start_incremental_rates
 from ..study import DEFAULT_STUDY, MONTHLY_STUDY, OVERALL
 from .batches import write_condition_batches
 from .cohort import SOURCE_COL, CohortOptions
@@ -456,3 +458,29 @@ def run_study(spark, tables_dir):
     written = run.run_all()
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
     return spark.createDataFrame(rows, "output string, path string, n_rows long")
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+
+def incremental_rates_stream(spark, tables_dir):
+    """Crude rates from the cohort table read as a stream of files (all files available now)."""
+    run = study_run(spark, tables_dir)
+    cohort = run.cohort()
+    out = new_scratch_path(spark, "stream-rates")
+    q = start_incremental_rates(spark, run.path("cohort"), cohort.schema, f"{out}/rates", f"{out}/checkpoint",
+                                DEFAULT_STUDY, R.condition_columns_of(cohort))
+    q.awaitTermination()
+    return current_rates(spark, f"{out}/rates").select(*R.CRUDE_COLUMNS)
+
+
+def stream_published_rates(spark, tables_dir):
+    """Publishable rates kept current from the cohort table read as a stream of files."""
+    run = study_run(spark, tables_dir)
+    cohort = run.cohort()
+    out = new_scratch_path(spark, "stream-publish")
+    stages = publish_stages(run.weights(), DEFAULT_STUDY)
+    q = start_incremental_rates(spark, run.path("cohort"), cohort.schema, f"{out}/rates", f"{out}/checkpoint",
+                                DEFAULT_STUDY, R.condition_columns_of(cohort), on_batch=stages)
+    q.awaitTermination()
+    return current_publication(spark, f"{out}/rates")
