@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +24,25 @@ from ..functions.names import quote
 
 @dataclass
 class Deduplicated:
+    flagged: DataFrame
     kept: DataFrame
     conflicting_ids: DataFrame
 
     def conflicting_rows(self, source: DataFrame, key: str) -> DataFrame:
         return source.join(self.conflicting_ids, on=key, how="left_semi")
 
+    def release(self) -> None:
+        if self.flagged.storageLevel.useMemory or self.flagged.storageLevel.useDisk:
+            self.flagged.unpersist()
 
-def deduplicate(df: DataFrame, key: str = "PATIENT_ID", order: str = "RECEIVED_AT") -> Deduplicated:
-    """Reduce ``df`` to one row per ``key`` (see the module docstring)."""
+
+def deduplicate(df: DataFrame, key: str = "PATIENT_ID", order: str = "RECEIVED_AT",
+                persist: bool = False) -> Deduplicated:
+    """Reduce ``df`` to one row per ``key`` (see the module docstring).
+
+    With ``persist`` the per-patient aggregate is kept (memory, then disk) so that the
+    kept rows and the quarantine share one computation; call ``release`` afterwards.
+    """
     cols = df.columns
     fields = [F.col(quote(c)).alias(f"c{i}") for i, c in enumerate(cols)]
     rank = F.unix_micros(F.col(quote(order))) if dict(df.dtypes)[order].startswith("timestamp") \
@@ -44,6 +55,8 @@ def deduplicate(df: DataFrame, key: str = "PATIENT_ID", order: str = "RECEIVED_A
         eq = F.col(f"hi.c{i}").eqNullSafe(F.col(f"lo.c{i}"))
         same = eq if same is None else (same & eq)
     flagged = agg.select(F.col(quote(key)), F.col("hi"), same.alias("same"))
+    if persist:
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     kept = flagged.where("same").select(*[F.col(f"hi.c{i}").alias(c) for i, c in enumerate(cols)])
     conflicting = flagged.where(~F.col("same")).select(F.col(quote(key)))
-    return Deduplicated(kept, conflicting)
+    return Deduplicated(flagged, kept, conflicting)

@@ -78,6 +78,12 @@ class CohortParts:
     cohort: DataFrame
     quarantine: DataFrame
     link_stats: DataFrame | None
+    held: tuple = ()
+
+    def release(self) -> None:
+        """Drop the persisted deduplication aggregates once the outputs are written."""
+        for d in self.held:
+            d.release()
 
 
 def _record_json(df: DataFrame, key: str, delivered: str, source: str, reason) -> DataFrame:
@@ -94,8 +100,8 @@ def stacked_extracts(inputs: CohortInputs, opts: CohortOptions = CohortOptions()
         lock = F.lit(opts.delivered_before).cast("timestamp")
         a = a.where(F.col(opts.delivered_col) < lock)
         b = b.where(F.col(opts.delivered_col) < lock)
-    dedup_a = deduplicate(a, opts.key, opts.delivered_col)
-    dedup_b = deduplicate(b, opts.key, opts.delivered_col)
+    dedup_a = deduplicate(a, opts.key, opts.delivered_col, persist=True)
+    dedup_b = deduplicate(b, opts.key, opts.delivered_col, persist=True)
     quarantine = (_record_json(dedup_a.conflicting_rows(a, opts.key), opts.key, opts.delivered_col, "A",
                                "conflicting latest rows")
                   .unionByName(_record_json(dedup_b.conflicting_rows(b, opts.key), opts.key,
@@ -107,13 +113,13 @@ def stacked_extracts(inputs: CohortInputs, opts: CohortOptions = CohortOptions()
     stacked = union_sources(kept_b.withColumn(SOURCE_COL, F.lit("B")),
                             kept_a.withColumn(SOURCE_COL, F.lit("A")))
     stacked = coalesce_sources(blank_to_null(stacked), dict(opts.output_names) or None)
-    return stacked, quarantine
+    return stacked, quarantine, (dedup_a, dedup_b)
 
 
 def build_cohort(spark: SparkSession, inputs: CohortInputs, opts: CohortOptions = CohortOptions(),
                  validate: bool = True) -> CohortParts:
     """Run the cleaning steps; the stacked rows are materialised once in the checkpoint folder."""
-    stacked, quarantine = stacked_extracts(inputs, opts)
+    stacked, quarantine, held = stacked_extracts(inputs, opts)
     bad_index = is_invalid_date(F.col(opts.index_col))
     bad_end = is_invalid_date(F.col(opts.end_col))
     invalid = stacked.where(bad_index | bad_end)
@@ -153,7 +159,7 @@ def build_cohort(spark: SparkSession, inputs: CohortInputs, opts: CohortOptions
     stats = None
     if inputs.migrations is not None:
         stats = link_stats(inputs.extract_a, inputs.extract_b, inputs.migrations)
-    return CohortParts(cohort, quarantine, stats)
+    return CohortParts(cohort, quarantine, stats, held)
 
 
 def cohort_columns(cohort: DataFrame) -> list[str]:
@@ -170,4 +176,5 @@ def write_cohort(parts: CohortParts, out_dir: str) -> dict[str, str]:
     if parts.link_stats is not None:
         paths["link_stats"] = f"{out_dir}/link_stats"
         parts.link_stats.coalesce(1).write.mode("overwrite").parquet(paths["link_stats"])
+    parts.release()
     return paths
