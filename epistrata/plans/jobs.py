@@ -20,11 +20,12 @@ from ..operators.dedup import deduplicate
 from ..session import new_scratch_path
 from ..sources import extracts as X
 from ..sources import tables as t
+from ..streaming.cohort import current_cohort, start_cohort_stream
 from ..streaming.publish import current_publication, publish_stages
 from ..streaming.rates import current_rates, start_incremental_rates
 from ..study import DEFAULT_STUDY, MONTHLY_STUDY, OVERALL
 from .batches import write_condition_batches
-from .cohort import SOURCE_COL, CohortOptions
+from .cohort import SOURCE_COL, CohortInputs, CohortOptions, cohort_columns
 from .stages import TABLE1_ARM, TABLE1_CATEGORICAL, TABLE1_NUMERIC, study_run
 
 # The data lock of the standard study: rows delivered later are late arrivals.
@@ -484,3 +485,16 @@ def stream_published_rates(spark, tables_dir):
                                 DEFAULT_STUDY, R.condition_columns_of(cohort), on_batch=stages)
     q.awaitTermination()
     return current_publication(spark, f"{out}/rates")
+
+
+def cohort_merge_stream(spark, tables_dir):
+    """The cohort kept current from both extracts read as streams of files."""
+    lookups = CohortInputs.from_tables(spark, tables_dir)
+    # A glob names the table's files, which a file stream needs when a table is a single file.
+    sources = {label: (f"{tables_dir.rstrip('/')}/{name}.parquet*", _read(spark, tables_dir, name).schema)
+               for label, name in (("A", t.EXTRACT_A), ("B", t.EXTRACT_B))}
+    out = new_scratch_path(spark, "cohort-stream")
+    for q in start_cohort_stream(spark, sources, lookups, out):
+        q.awaitTermination()
+    cohort = current_cohort(spark, out)
+    return cohort.select(*cohort_columns(cohort))
