@@ -48,9 +48,9 @@ WITH a_latest AS (
     AND NOT (NULLIF(END_DATE, '') IS NOT NULL AND NOT coalesce(regexp_full_match(END_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                                                               AND try_strptime(END_DATE, '%Y-%m-%d') IS NOT NULL, false))
 ), patient_imd AS (
-  SELECT CAST(patid AS VARCHAR) AS pid, arg_max(imd_decile, line_no) AS v FROM patient_deprivation GROUP BY patid
+  SELECT CAST(patid AS VARCHAR) AS pid, arg_max_null(imd_decile, line_no) AS v FROM patient_deprivation GROUP BY patid
 ), practice_imd AS (
-  SELECT 'p' || CAST(pracid AS VARCHAR) AS prac, regexp_replace(arg_max(imd_decile, line_no), '[^A-Za-z0-9_]', '', 'g') AS v
+  SELECT 'p' || CAST(pracid AS VARCHAR) AS prac, regexp_replace(arg_max_null(imd_decile, line_no), '[^A-Za-z0-9_]', '', 'g') AS v
   FROM practice_deprivation GROUP BY pracid
 )
 SELECT v.PATIENT_ID, NULLIF(v.PRACTICE_ID, '') AS PRACTICE_ID, NULLIF(v.PRACTICE_PATIENT_ID, '') AS PRACTICE_PATIENT_ID,

@@ -10,12 +10,12 @@ from epistrata.sql import available, reference_sql
 from .compare import duck, same_rows
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql(spark, sf001, name):
-    spark_df = getattr(jobs, name)(spark, sf001)
-    expected = duck(sf001).sql(reference_sql(name))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    tables = f"{data_root}/{folder}"
+    spark_df = getattr(jobs, name)(spark, tables)
+    expected = duck(tables).sql(reference_sql(name))
     assert list(expected.columns) == spark_df.columns
-    got = [tuple(r) for r in spark_df.collect()]
-    want = expected.fetchall()
-    problem = same_rows(got, want)
+    problem = same_rows([tuple(r) for r in spark_df.collect()], expected.fetchall())
     assert problem is None, problem
