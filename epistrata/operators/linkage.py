@@ -120,8 +120,10 @@ def link_deprivation(cohort: DataFrame, patient_lookups: Sequence[DataFrame] = (
     """
     out = cohort
     if patient_lookups:
-        pat = latest_per_key(patient_lookups, "patid", "imd_decile")
-        pat = pat.select(F.col("k").cast("string").alias("__pat_key"), F.col("v").alias("IMD_patid"))
+        # Keyed by the id as text, the cohort's join key, so both patient-level joins share one partitioning.
+        as_text = [lk.withColumn("patid", F.col("patid").cast("string")) for lk in patient_lookups]
+        pat = latest_per_key(as_text, "patid", "imd_decile")
+        pat = pat.select(F.col("k").alias("__pat_key"), F.col("v").alias("IMD_patid"))
         out = out.join(pat, out[patient_col] == pat["__pat_key"], "left").drop("__pat_key")
     if practice_lookups:
         prac = latest_per_key(practice_lookups, "pracid", "imd_decile")
