@@ -90,10 +90,10 @@ def chi_square(df: DataFrame, variables: Sequence[str], arm: str) -> DataFrame:
     by_level = Window.partitionBy("variable", "level")
     whole = Window.partitionBy("variable")
     cells = grid.withColumns({"row_total": F.sum("n").over(by_arm), "col_total": F.sum("n").over(by_level),
-                              "N": F.sum("n").over(whole),
+                              "grand_total": F.sum("n").over(whole),
                               "n_levels": F.size(F.collect_set("level").over(whole)),
                               "n_arms": F.size(F.collect_set("arm").over(whole))})
-    cells = cells.withColumns({"E": F.col("row_total") * F.col("col_total") / F.col("N"),
+    cells = cells.withColumns({"E": F.col("row_total") * F.col("col_total") / F.col("grand_total"),
                                "df": ((F.col("n_levels") - 1) * (F.col("n_arms") - 1)).cast("int")})
     dev = F.abs(F.col("n") - F.col("E"))
     dev = F.when(F.col("df") == 1, F.greatest(dev - 0.5, F.lit(0.0))).otherwise(dev)
