@@ -80,6 +80,31 @@ class Study:
     def with_(self, **changes) -> "Study":
         return dataclasses.replace(self, **changes)
 
+    @classmethod
+    def from_mapping(cls, config: dict) -> "Study":
+        """A study from a parsed config file (YAML or JSON): ISO dates, lists for tuples.
+
+        ``breakdowns`` items are a column name or a list of names; ``standard_breakdowns``
+        maps a name to its columns. Unknown keys are an error.
+        """
+        fields = {f.name for f in dataclasses.fields(cls)}
+        unknown = set(config) - fields
+        if unknown:
+            raise ValueError(f"unknown study settings: {sorted(unknown)}")
+        values = {}
+        for key, value in config.items():
+            if key.endswith(("_start", "_end")) and isinstance(value, str):
+                value = dt.date.fromisoformat(value)
+            elif key == "breakdowns":
+                value = tuple((b,) if isinstance(b, str) else tuple(b) for b in value)
+            elif key == "standard_breakdowns":
+                items = value.items() if isinstance(value, dict) else value
+                value = tuple((name, tuple(cols)) for name, cols in items)
+            elif isinstance(value, list):
+                value = tuple(value)
+            values[key] = value
+        return cls(**values)
+
 
 DEFAULT_STUDY = Study()
 MONTHLY_STUDY = Study(step_years=0, step_months=1)

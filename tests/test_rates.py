@@ -122,3 +122,13 @@ def test_monthly_grid_accumulates_clipping():
     monthly = Study(step_years=0, step_months=1)
     periods = monthly.incidence_periods()
     assert periods[0] == (D(2001, 1, 1), D(2001, 2, 1)) and periods[-1] == (D(2003, 12, 1), D(2004, 1, 1))
+
+
+def test_study_from_mapping():
+    s = Study.from_mapping({"incidence_start": "2001-01-01", "incidence_end": "2001-12-31", "step_months": 3,
+                            "step_years": 0, "breakdowns": ["SEX", ["AGE_CATEGORY", "SEX"]],
+                            "standard_breakdowns": {"Overall": ["AGE_CATEGORY", "SEX"]}})
+    assert s.breakdowns == (("SEX",), ("AGE_CATEGORY", "SEX"))
+    assert [a for a, _ in s.incidence_periods()] == [D(2001, 1, 1), D(2001, 4, 1), D(2001, 7, 1), D(2001, 10, 1)]
+    with pytest.raises(ValueError):
+        Study.from_mapping({"no_such_setting": 1})
