@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_scratch_path
 from ..sources.tables import read_table
-from . import packing, token_files
+from . import decontamination, language, packing, quality, token_files
+from .texts import fold
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,3 +21,34 @@ def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_scratch_path(spark, "token-files")
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder)
     return token_files.read_token_files(spark, folder)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two of three folds of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 3) == 1
+    model = language.fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"),
+                        language.predict_language(spark, docs["text"], model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies inside passages of ten or more words of benchmark items."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", decontamination.find_items(docs["text"], read_table(spark, tables_dir, "benchmark"))
+                        .alias("found"))
+    hit = decontamination.span_words(F.col("found"))
+    return found.select("doc_id", "found.n_words", hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from four of five folds of the labelled ones."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = fold("doc_id", 5) == 0
+    model = quality.fit_quality(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         quality.score_quality(spark, docs["text"], model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
