@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_scratch_path
 from ..sources.tables import read_table
-from . import decontamination, language, packing, quality, token_files
+from . import decontamination, language, near_duplicates, packing, quality, token_files
 from .texts import fold
 
 
@@ -52,3 +52,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"),
                          quality.score_quality(spark, docs["text"], model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingle sets with 85 % in common."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), threshold_percent=85)
