@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_scratch_path
 from ..sources.tables import read_table
-from . import decontamination, language, near_duplicates, packing, quality, token_files
+from . import class_model, decontamination, language, near_duplicates, packing, quality, token_files
 from .texts import fold
 
 
@@ -57,3 +57,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies: five-word shingle sets with 85 % in common."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), threshold_percent=85)
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document, learned from nine of ten folds."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 10) == 0
+    scored = class_model.score_texts(docs, *class_model.fit_classes(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components, written
-from .texts import ASCII_LOWER, blank, small_batches
+from .hashing import ODD, mix, word_hashes
+from .texts import small_batches
 
 SHINGLE = 5
 BANDS, ROWS = 32, 8                     # at similarity 0.85, all bands differ for 1 pair in 25,000
@@ -26,53 +27,9 @@ BLOCK = 256                             # members of a bucket that are compared
 SLACK = 0.1                             # an estimate this far below the threshold is still verified
 SURE = 0.08                             # an estimate this far above it stands for a link when pruning
 
-_rng = np.random.default_rng(20_09)
-_BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)[np.frombuffer(ASCII_LOWER, np.uint8)]
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_POWER = np.uint64(0x9E3779B97F4A7C15)
+_rng = np.random.default_rng(5)
 _PLACE = _rng.integers(1, 1 << 63, SHINGLE + 1, dtype=np.uint64) | np.uint64(1)
 _FACTOR = _rng.integers(1, 1 << 32, REGISTERS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
-_PIECE = 1 << 20
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of an odd number modulo 2^64, and their inverses."""
-    inverse = np.uint64(pow(int(_POWER), -1, 1 << 64))
-    out = []
-    for base in (_POWER, inverse):
-        steps = np.full(n, base, dtype=np.uint64)
-        steps[0] = 1
-        out.append(np.cumprod(steps))
-    return out[0], out[1]
-
-
-_UP, _DOWN = _powers(1 << 12)
-
-
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word, A-Z lower-cased, between ASCII white space."""
-    global _UP, _DOWN
-    data, out, at = blank(text).encode("utf-8", "replace"), [], 0
-    while at < len(data):
-        end = min(len(data), at + _PIECE)
-        while end < len(data) and not _SPACE[data[end]]:        # a piece ends where a word does
-            end += 1
-        codes = np.frombuffer(data, np.uint8, end - at, at)
-        if len(codes) >= len(_UP):
-            _UP, _DOWN = _powers(2 * len(codes))
-        space = np.concatenate(([True], _SPACE[codes], [True]))
-        starts = np.flatnonzero(space[:-1] & ~space[1:])
-        ends = np.flatnonzero(~space[:-1] & space[1:])
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[codes] * _UP[:len(codes)], dtype=np.uint64)))
-        out.append(_mix((sums[ends] - sums[starts]) * _DOWN[starts] + (ends - starts).astype(np.uint64)))
-        at = end
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -82,11 +39,11 @@ def shingle_set(text: str | None) -> np.ndarray:
     if n < 1:
         if not len(words):
             return words
-        return _mix((words * _PLACE[:len(words)]).sum(dtype=np.uint64, keepdims=True) + _PLACE[-1:])
+        return mix((words * _PLACE[:len(words)]).sum(dtype=np.uint64, keepdims=True) + _PLACE[-1:])
     mixed = words[:n] * _PLACE[0]
     for k in range(1, SHINGLE):
         mixed += words[k:k + n] * _PLACE[k]
-    return np.unique(_mix(mixed))
+    return np.unique(mix(mixed))
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -151,8 +108,8 @@ def sketch(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -
 
 def set_id(shingles: np.ndarray) -> int:
     """A 64-bit hash of a whole set."""
-    places = np.arange(1, len(shingles) + 1, dtype=np.uint64) * _POWER
-    return int(_mix(np.array([_mix(shingles ^ places).sum(dtype=np.uint64)])).view(np.int64)[0])
+    places = np.arange(1, len(shingles) + 1, dtype=np.uint64) * ODD
+    return int(mix(np.array([mix(shingles ^ places).sum(dtype=np.uint64)])).view(np.int64)[0])
 
 
 def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
