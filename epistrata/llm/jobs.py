@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_scratch_path
 from ..sources.tables import read_table
-from . import class_model, decontamination, language, near_duplicates, packing, quality, token_files
+from . import class_model, decontamination, language, near_duplicates, packing, quality, token_files, warc
+from .components import written
 from .texts import fold
 
 
@@ -65,3 +66,17 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     scored = class_model.score_texts(docs, *class_model.fit_classes(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives and assembled again from their records."""
+    folder = new_scratch_path(spark, "warc")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    captures = written(warc.assemble_captures(warc.read_records(spark, folder))
+                       .select("record_id", "type", "refers_to", "payload_bytes", "payload_digest",
+                               F.col("fields")["page-id"].cast("long").alias("page_id")), "captures")
+    # A response stands for itself, so that no row joins on a null.
+    stored = captures.where("type = 'response'").select(F.col("record_id").alias("stored"), F.col("page_id").alias("original"))
+    return (captures.join(stored, F.coalesce("refers_to", "record_id") == F.col("stored"), "left")
+            .select("page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+                    F.when(F.col("type") == "revisit", F.col("original")).alias("refers_to")))
