@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_scratch_path
 from ..sources.tables import read_table
-from . import class_model, decontamination, language, near_duplicates, packing, quality, token_files, warc
+from . import class_model, decontamination, language, near_duplicates, near_vectors, packing, quality, token_files, warc
 from .components import written
 from .texts import fold
 
@@ -80,3 +80,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (captures.join(stored, F.coalesce("refers_to", "record_id") == F.col("stored"), "left")
             .select("page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
                     F.when(F.col("type") == "revisit", F.col("original")).alias("refers_to")))
+
+
+def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's links: other embeddings with a cosine of at least 0.9."""
+    return near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
