@@ -256,3 +256,15 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     return (sketches.select("doc_id", "n_shingles", "set_id").join(written(groups, "groups"), "set_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
+
+
+def keep_one(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", threshold_percent: int = 80) -> DataFrame:
+    """``docs`` with one document, that with the smallest id, of each group of near duplicates.
+
+    Rows that repeat an id and a text are one document. Rows without an id stay when one of them
+    has no copy with an id. Empty and null texts are no copies of each other and stay.
+    """
+    groups = near_duplicates(docs, id_col=id_col, text_col=text_col, threshold_percent=threshold_percent)
+    kept = groups.where("kept or component_id is null").select(F.col("doc_id").alias("kept_id")).distinct()
+    return (docs.join(kept, docs[id_col].cast("long").eqNullSafe(F.col("kept_id")), "left_semi")
+            .dropDuplicates([id_col, text_col]))
