@@ -76,7 +76,7 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
                        .select("record_id", "type", "refers_to", "payload_bytes", "payload_digest",
                                F.col("fields")["page-id"].cast("long").alias("page_id")), "captures")
     # A response stands for itself, so that no row joins on a null.
-    stored = captures.where("type = 'response'").select(F.col("record_id").alias("stored"), F.col("page_id").alias("original"))
+    stored = captures.where("type = 'response'").select(F.col("record_id").alias("stored"), F.col("page_id").alias("original")).distinct()
     return (captures.join(stored, F.coalesce("refers_to", "record_id") == F.col("stored"), "left")
             .select("page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
                     F.when(F.col("type") == "revisit", F.col("original")).alias("refers_to")))

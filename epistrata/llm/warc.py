@@ -65,19 +65,18 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
 
     Of captures with equal payloads of at least ``least_revisit_bytes``, that with the largest
     id is a response and the others are revisits that refer to it; smaller payloads are always
-    stored. Null payloads and URLs count as empty, and rows that repeat an id are captures of
-    their own. Payloads are compared by SHA-1, and only digests are shuffled to find equal
+    stored. Null payloads and URLs count as empty. Rows that repeat an id are captures of their
+    own; if URL and payload are repeated too, so are the record ids. Payloads are compared by SHA-1, and only digests are shuffled to find equal
     ones. The table ``folder/manifest`` lists the files of successful tasks; others are never read.
     """
     small_batches(pages.sparkSession)
     payload = F.coalesce(pages[payload_col].cast("string"), F.lit("")).cast("binary")
     captures = (pages.select(pages[id_col].cast("long").alias("page_id"),
-                             F.coalesce(pages[url_col].cast("string"), F.lit("")).alias("url"), payload.alias("payload"),
-                             F.monotonically_increasing_id().alias("row"))
+                             F.coalesce(pages[url_col].cast("string"), F.lit("")).alias("url"), payload.alias("payload"))
                 .withColumn("digest", F.sha1("payload"))
-                .withColumn("capture", F.concat_ws("/", "page_id", "row", "digest")))
+                .withColumn("capture", F.concat_ws("/", "page_id", "digest", "url")))
     originals = (captures.where(F.length("payload") >= least_revisit_bytes)
-                 .groupBy("digest").agg(F.max(F.struct("page_id", "row", "capture")).alias("first"), F.count("*").alias("n"))
+                 .groupBy("digest").agg(F.max(F.struct("page_id", "capture")).alias("first"), F.count("*").alias("n"))
                  .where("n > 1").select("digest", F.col("first.capture").alias("original")))
     # A short table of digests, broadcast when small: else the pages are shuffled on theirs.
     captures = (captures.join(sized_broadcast(written(originals, "originals")), "digest", "left")
