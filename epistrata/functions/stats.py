@@ -5,15 +5,17 @@ Spark SQL has no distribution functions, so the quantiles that depend only on
 quantile, and the exact Poisson limits for the ten counts below the switch to
 Byar's approximation. Every per-row limit is then plain column arithmetic.
 
-The two p-values of Table 1 need the regularised incomplete gamma and beta
-functions. They run as vectorised pandas UDFs over one row per variable.
+The two p-values of Table 1 integrate a density numerically. They run as pandas UDFs
+over one row per variable.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from statistics import NormalDist
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -96,103 +98,70 @@ def poisson_limit_columns(count: Column, alpha: float = 0.05) -> tuple[Column, C
     return lower, upper
 
 
-# --- regularised incomplete gamma and beta, for the two Table 1 p-values ---------
+# --- tails of the chi-square and t distributions, for the two Table 1 p-values ---------
+
+# Nodes and weights on [-1, 1]. The densities are integrated in variables in which their width does not
+# depend on the degrees of freedom, so the work and the accuracy are the same for any number of them.
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(24)
 
-def _gamma_p_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    n = a
-    for _ in range(1000):
-        n += 1
-        term *= x / n
-        total += term
-        if abs(term) < abs(total) * 1e-15:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_q_fraction(a: float, x: float) -> float:
-    tiny = 1e-300
-    b = x + 1 - a
-    c = 1 / tiny
-    d = 1 / b
-    h = d
-    for i in range(1, 1000):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-15:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+
+def _integral(log_density: Callable[[np.ndarray], np.ndarray], low: float, high: float, step: float) -> float:
+    """The integral of a positive function over panels of at most ``step``."""
+    edges = np.linspace(low, high, max(2, math.ceil((high - low) / step) + 1))
+    half = np.diff(edges)[:, None] / 2
+    return float((np.exp(log_density(edges[:-1, None] + half * (1 + _NODES))) * half * _WEIGHTS).sum())
 
 
 def chi2_upper_tail(statistic: float, df: float) -> float | None:
-    """P(X >= statistic) for a chi-square variable with ``df`` degrees of freedom."""
-    if statistic is None or df is None or math.isnan(statistic) or df <= 0:
+    """P(X >= statistic) for a chi-square variable with ``df`` degrees of freedom.
+
+    Integrates the density of v = sqrt(X / 2), 2 v^(df-1) exp(-v^2) / Gamma(df/2), which is at
+    most about one half wide around its peak at sqrt((df-1)/2).
+    """
+    if statistic is None or df is None or math.isnan(statistic) or df < 1:
         return None
     if statistic <= 0:
         return 1.0
-    a, x = df / 2.0, statistic / 2.0
-    if x < a + 1:
-        return max(0.0, 1.0 - _gamma_p_series(a, x))
-    return _gamma_q_fraction(a, x)
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1, a - 1
-    c = 1.0
-    d = 1 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1 / d
-    h = d
-    for m in range(1, 1000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    if x <= 0:
-        return 0.0
-    if x >= 1:
+    k = df - 1
+    peak, start = math.sqrt(k / 2), math.sqrt(statistic / 2)
+    if k < 200:
+        top = math.log(2) - math.lgamma(df / 2) + (k * math.log(peak) - k / 2 if k else 0.0)
+    else:                                   # Stirling's series for Gamma(z + 1/2), z = k/2: the large terms cancel
+        z = k / 2
+        top = math.log(2 / math.sqrt(2 * math.pi)) + 1 / (24 * z) - 7 / (2880 * z**3)
+
+    def log_density(v: np.ndarray) -> np.ndarray:
+        if not k:
+            return top - v * v
+        w = (v - peak) / peak
+        return top + k * (np.log1p(w) - w - w * w / 2)
+
+    if start < peak - 9:
         return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                     + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1) / (a + b + 2):
-        return front * _beta_fraction(a, b, x) / a
-    return 1 - front * _beta_fraction(b, a, 1 - x) / b
+    below = start < peak                    # integrate the smaller side
+    part = (_integral(log_density, max(0.0, peak - 9), start, 0.5) if below
+            else _integral(log_density, start, start + 9, 0.5))
+    return min(1.0, max(0.0, 1 - part if below else part))
 
 
 def student_t_two_sided(statistic: float, df: float) -> float | None:
-    """Two-sided tail probability of Student's t with ``df`` degrees of freedom."""
+    """Two-sided tail probability of Student's t with ``df`` degrees of freedom.
+
+    With t = sqrt(df) tan(a) the density is proportional to cos(a)^(df-1) on (-pi/2, pi/2).
+    """
     if statistic is None or df is None or math.isnan(statistic) or df < 1:
         return None
     if math.isinf(statistic):
         return 0.0
-    return regularized_beta(df / (df + statistic * statistic), df / 2.0, 0.5)
+    half, width = df / 2, 1 / math.sqrt(df)
+    if half < 1000:
+        ratio = math.lgamma(half + 0.5) - math.lgamma(half)
+    else:                                   # the series of that difference: the large terms cancel
+        ratio = math.log(half) / 2 - 1 / (8 * half) + 1 / (192 * half**3)
+    start = math.atan(abs(statistic) * width)
+    end = min(math.pi / 2, start + 40 * width)
+    tail = _integral(lambda a: (df - 1) / 2 * np.log1p(-np.sin(a) ** 2), start, end, width / 2)
+    return min(1.0, 2 / math.sqrt(math.pi) * math.exp(ratio) * tail)
 
 
 def _none_if_nan(v):

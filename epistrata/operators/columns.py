@@ -6,16 +6,18 @@ work is a single projection that Catalyst prunes down to the scan.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import parse_date
+from ..functions.dates import is_invalid_date, parse_date
 from ..functions.names import (CONDITION_PREFIX, SOURCE_A_PREFIX, SOURCE_B_PREFIX,
                                UNUSED_PREFIXES, bare_name, condition_key, is_condition_column,
                                quote, strip_occurrence)
+from ..sources.tables import write_with_quarantine
 
 NULL_LABEL = "null"
 
@@ -124,9 +126,28 @@ def select_conditions(requested: DataFrame, headers: DataFrame) -> DataFrame:
     return best
 
 
-def requested_all(df: DataFrame) -> list[str]:
-    """With no request, every condition column of the table."""
-    return condition_columns(df)
+def warn_unmatched(resolved: DataFrame) -> DataFrame:
+    """Log a warning for each requested name that has no column in an extract; returns ``resolved``.
+
+    ``resolved`` has a row per name and extract, so this collects a part of a short list.
+    """
+    for row in resolved.where("column is null").select(resolved.columns[0], "extract").collect():
+        logging.getLogger(__name__).warning("no column in extract %s for condition %r", row[1], row[0])
+    return resolved
+
+
+def type_follow_up(df: DataFrame, out_dir: str, dates: Sequence[str] = ("INDEX_DATE", "END_DATE"),
+                   strata: Sequence[str] = ("SEX", "AGE_CATEGORY", "REGION", "ETHNICITY")) -> DataFrame:
+    """Typed rows of a tidied extract; rows with a follow-up date that is no date go to ``out_dir/quarantine``.
+
+    Dates are parsed strictly, missing strata become a subgroup of their own.
+    """
+    bad = F.lit(False)
+    for c in dates:
+        bad = bad | is_invalid_date(F.col(quote(c)))
+    events = condition_columns(df)
+    typed = fill_strata(type_dates(df.where(~bad), [*dates, *events]), strata)
+    return write_with_quarantine(typed, df.where(bad), out_dir).select(*df.columns)
 
 
 # --- merging sources -----------------------------------------------------------

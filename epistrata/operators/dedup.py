@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import quote
+from ..sources.tables import write_with_quarantine
 
 
 @dataclass
@@ -60,3 +61,11 @@ def deduplicate(df: DataFrame, key: str = "PATIENT_ID", order: str = "RECEIVED_A
     kept = flagged.where("same").select(*[F.col(f"hi.c{i}").alias(c) for i, c in enumerate(cols)])
     conflicting = flagged.where(~F.col("same")).select(F.col(quote(key)))
     return Deduplicated(flagged, kept, conflicting)
+
+
+def write_deduplicated(df: DataFrame, out_dir: str, key: str = "PATIENT_ID", order: str = "RECEIVED_AT") -> DataFrame:
+    """Write one row per ``key`` to ``out_dir/kept`` and all rows of conflicting keys to ``out_dir/quarantine``."""
+    parts = deduplicate(df, key, order, persist=True)
+    kept = write_with_quarantine(parts.kept, parts.conflicting_rows(df, key), out_dir)
+    parts.release()
+    return kept

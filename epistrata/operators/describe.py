@@ -78,7 +78,8 @@ def chi_square(df: DataFrame, variables: Sequence[str], arm: str) -> DataFrame:
     """Chi-square test of independence of each variable and the arm.
 
     The table is arms by the non-NULL levels seen in any arm; absent cells count 0.
-    Yates' correction applies at one degree of freedom. df = 0 gives a NULL p-value.
+    Yates' correction applies at one degree of freedom. df = 0 gives a NULL p-value, and a
+    variable without any value a row of NULLs.
     """
     counts = level_counts(df, variables, arm).where(F.col("level").isNotNull())
     arms = _armed(df, arm).select(F.col(quote(arm)).cast("string").alias("arm")).distinct()
@@ -99,21 +100,28 @@ def chi_square(df: DataFrame, variables: Sequence[str], arm: str) -> DataFrame:
     dev = F.when(F.col("df") == 1, F.greatest(dev - 0.5, F.lit(0.0))).otherwise(dev)
     stat = (cells.where(F.col("E") > 0)
             .groupBy("variable").agg(F.sum(dev * dev / F.col("E")).alias("statistic"), F.first("df").alias("df")))
-    return stat.select("variable", "statistic", "df",
+    named = df.sparkSession.createDataFrame([(v,) for v in variables], "variable string")
+    return named.join(stat, "variable", "left").select("variable", "statistic", "df",
                        F.when(F.col("df") > 0, chi2_p_value(F.col("statistic"), F.col("df").cast("double")))
                        .alias("p_value"))
 
 
 def t_test(df: DataFrame, variables: Sequence[str], arm: str) -> DataFrame:
-    """Two-sided pooled-variance Student t-test of each variable between the two arms."""
-    arms = sorted(r[0] for r in _armed(df, arm).select(F.col(quote(arm)).cast("string")).distinct().collect())
+    """Two-sided pooled-variance Student t-test of each variable between the two arms.
+
+    A variable without any value gives a row of NULLs.
+    """
+    arms = sorted(r[0] for r in _armed(df, arm).select(F.col(quote(arm)).cast("string")).distinct().limit(3).collect())
     if len(arms) != 2:
-        raise ValueError(f"the t-test needs exactly two arms, found {len(arms)}")
+        raise ValueError(f"the t-test needs exactly two arms, found {'more' if len(arms) > 2 else len(arms)}")
     long = _numeric_long(df, variables, arm).where(F.col("value").isNotNull())
     stats = long.groupBy("variable").pivot("arm", arms).agg(
         F.count("value").alias("n"), F.avg("value").alias("m"), F.var_samp("value").alias("v"))
+    named = df.sparkSession.createDataFrame([(v,) for v in variables], "variable string")
+    stats = named.join(stats, "variable", "left")
     a1, a2 = arms
-    n1, n2 = F.col(f"`{a1}_n`").cast("double"), F.col(f"`{a2}_n`").cast("double")
+    some = F.coalesce(F.col(f"`{a1}_n`"), F.col(f"`{a2}_n`")).isNotNull()
+    n1, n2 = (F.when(some, F.coalesce(F.col(f"`{a}_n`"), F.lit(0))).cast("double") for a in arms)
     m1, m2 = F.col(f"`{a1}_m`"), F.col(f"`{a2}_m`")
     v1, v2 = F.coalesce(F.col(f"`{a1}_v`"), F.lit(0.0)), F.coalesce(F.col(f"`{a2}_v`"), F.lit(0.0))
     dof = n1 + n2 - 2

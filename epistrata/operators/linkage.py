@@ -114,8 +114,7 @@ def link_deprivation(cohort: DataFrame, patient_lookups: Sequence[DataFrame] = (
                      practice_col: str = "PRACTICE_ID") -> DataFrame:
     """Add ``IMD_patid`` and ``IMD_pracid`` from patient- and practice-level lookups.
 
-    A lookup's key header names its level: ``patid`` or ``pracid``, anything else is an
-    error. The last line per key wins. Practice keys get a ``p`` and practice values lose
+    Patient lookups are keyed by ``patid``, practice lookups by ``pracid``. The last line per key wins. Practice keys get a ``p`` and practice values lose
     every character that is not a letter, digit or underscore. No match gives NULL.
     """
     out = cohort
@@ -132,13 +131,3 @@ def link_deprivation(cohort: DataFrame, patient_lookups: Sequence[DataFrame] = (
         prac = sized_broadcast(prac)
         out = out.join(prac, out[practice_col] == prac["__prac_key"], "left").drop("__prac_key")
     return out
-
-
-def deprivation_level(lookup: DataFrame) -> str:
-    """``patient`` or ``practice`` from a lookup's key header; raise for anything else."""
-    first = lookup.columns[0].strip().lower()
-    if first == "patid":
-        return "patient"
-    if first == "pracid":
-        return "practice"
-    raise ValueError(f"unknown deprivation lookup key header {lookup.columns[0]!r}")

@@ -48,7 +48,7 @@ class CohortOptions:
     decile_col: str = "IMD_DECILE"
     age_threshold: int = 18
     hospital_key: str = "patid"
-    # Keep only rows delivered before this instant (UTC text), e.g. a data lock.
+    # Keep only rows delivered before this instant, e.g. a data lock; text with its UTC offset.
     delivered_before: str | None = None
     # (condition key, output name) pairs chosen by a condition map.
     output_names: tuple = ()
@@ -109,7 +109,7 @@ def stacked_extracts(inputs: CohortInputs, opts: CohortOptions = CohortOptions()
     kept_a = normalise_columns(dedup_a.kept)
     kept_b = normalise_columns(dedup_b.kept)
     if inputs.migrations is not None:
-        kept_a = drop_migrated(kept_a, b, inputs.migrations, opts.practice_col)
+        kept_a = drop_migrated(kept_a, kept_b, inputs.migrations, opts.practice_col)
     stacked = union_sources(kept_b.withColumn(SOURCE_COL, F.lit("B")),
                             kept_a.withColumn(SOURCE_COL, F.lit("A")))
     stacked = coalesce_sources(blank_to_null(stacked), dict(opts.output_names) or None)

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import is_invalid_date
 from ..functions.stats import poisson_limit_columns
 from ..operators import charts, compare, describe, disclosure, quality, standardise
 from ..operators import columns as C
 from ..operators import linkage as L
 from ..operators import rates as R
-from ..operators.dedup import deduplicate
+from ..operators.dedup import write_deduplicated
 from ..session import new_scratch_path
 from ..sources import extracts as X
 from ..sources import tables as t
@@ -25,11 +24,11 @@ from ..streaming.publish import current_publication, publish_stages
 from ..streaming.rates import current_rates, start_incremental_rates
 from ..study import DEFAULT_STUDY, MONTHLY_STUDY, OVERALL
 from .batches import write_condition_batches
-from .cohort import SOURCE_COL, CohortInputs, CohortOptions, cohort_columns
+from .cohort import SOURCE_COL, CohortInputs, CohortOptions, cohort_columns, stacked_extracts
 from .stages import TABLE1_ARM, TABLE1_CATEGORICAL, TABLE1_NUMERIC, study_run
 
 # The data lock of the standard study: rows delivered later are late arrivals.
-DATA_LOCK = "2008-06-01 00:00:00"
+DATA_LOCK = "2008-06-01 00:00:00+00:00"
 # Region recodes of the standard study, applied in order so that they chain.
 REGION_RULES = (
     ("South", ("London", "South East", "South West")),
@@ -45,8 +44,6 @@ COMPOSITES = {
 }
 # Condition names asked for without a condition map, to show each matching step.
 REQUESTED_CONDITIONS = ("BD_MEDI__CPRD_ASTHMA__3", "BD_MEDI__CPRDAURUM_COPD", "HEART_FAILURE", "Migraine")
-# Columns read from a delimited-text extract.
-CSV_COLUMNS_LEAD = ("PATIENT_ID", "PRACTICE_ID", "INDEX_DATE", "END_DATE", "SEX", "AGE_CATEGORY")
 STRATA = ("SEX", "AGE_CATEGORY", "REGION", "IMD_QUINTILE")
 
 
@@ -70,23 +67,24 @@ def normalise_columns(spark, tables_dir):
 
 
 def deduplicate_extract(spark, tables_dir):
-    return deduplicate(_read(spark, tables_dir, t.EXTRACT_B)).kept
+    return write_deduplicated(_read(spark, tables_dir, t.EXTRACT_B), new_scratch_path(spark, "deduplicated"))
 
 
 def select_mapped_conditions(spark, tables_dir):
     ex = _extracts(spark, tables_dir)
-    return C.select_mapped_conditions(_read(spark, tables_dir, t.CONDITION_MAP), C.header_frame(spark, ex))
+    return C.warn_unmatched(
+        C.select_mapped_conditions(_read(spark, tables_dir, t.CONDITION_MAP), C.header_frame(spark, ex)))
 
 
 def select_conditions(spark, tables_dir):
     ex = _extracts(spark, tables_dir)
     requested = spark.createDataFrame([(n,) for n in REQUESTED_CONDITIONS], "requested string")
-    return C.select_conditions(requested, C.header_frame(spark, ex))
+    return C.warn_unmatched(C.select_conditions(requested, C.header_frame(spark, ex)))
 
 
 def coalesce_sources(spark, tables_dir):
     ex = _extracts(spark, tables_dir)
-    stacked = L.union_sources(C.normalise_columns(ex["B"]), C.normalise_columns(ex["A"]))
+    stacked = L.union_sources(ex["B"], ex["A"])             # every occurrence of a condition takes part
     merged = C.coalesce_sources(t.blank_to_null(stacked))
     conds = [c for c in merged.columns if c.startswith("BD_")]
     return merged.select("PATIENT_ID", "RECEIVED_AT", *conds)
@@ -94,11 +92,9 @@ def coalesce_sources(spark, tables_dir):
 
 def type_cohort(spark, tables_dir):
     b = C.normalise_columns(_read(spark, tables_dir, t.EXTRACT_B))
-    ok = ~(is_invalid_date(F.col("INDEX_DATE")) | is_invalid_date(F.col("END_DATE")))
-    conds = C.condition_columns(b)
-    typed = C.type_dates(t.blank_to_null(b.where(ok)), ["INDEX_DATE", "END_DATE", *conds])
-    strata = ["SEX", "AGE_CATEGORY", "REGION", "ETHNICITY"]
-    return C.fill_strata(typed, strata).select("PATIENT_ID", "INDEX_DATE", "END_DATE", *strata, *conds)
+    typed = C.type_follow_up(b, new_scratch_path(spark, "typed"))
+    return typed.select("PATIENT_ID", "INDEX_DATE", "END_DATE", "SEX", "AGE_CATEGORY", "REGION", "ETHNICITY",
+                        *C.condition_columns(b))
 
 
 # --- linkage -------------------------------------------------------------------------
@@ -129,12 +125,17 @@ def _cohort(spark, tables_dir):
 
 
 def link_hospital_records(spark, tables_dir):
-    return _cohort(spark, tables_dir).select("PATIENT_ID", "SEX", "SEX_right", "first_admission", "last_discharge",
-                                             "n_admissions", "total_bed_days", "diag_codes")
+    """Every deduplicated extract row, those with unusable follow-up dates included, with its hospital record."""
+    inputs = CohortInputs.from_tables(spark, tables_dir)
+    stacked, _, _ = stacked_extracts(inputs)
+    return L.link_one_to_one(stacked, inputs.hospital, "PATIENT_ID", "patid").select(
+        "PATIENT_ID", "SEX", "SEX_right", "first_admission", "last_discharge", "n_admissions", "total_bed_days", "diag_codes")
 
 
 def link_deprivation(spark, tables_dir):
-    return _cohort(spark, tables_dir).select("PATIENT_ID", "PRACTICE_ID", "IMD_patid", "IMD_pracid")
+    patients = _cohort(spark, tables_dir).select("PATIENT_ID", "PRACTICE_ID")
+    return L.link_deprivation(patients, [_read(spark, tables_dir, t.PATIENT_DEPRIVATION)],
+                              [_read(spark, tables_dir, t.PRACTICE_DEPRIVATION)])
 
 
 def decile_to_quintile(spark, tables_dir):

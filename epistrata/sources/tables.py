@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +36,14 @@ def blank_to_null(df: DataFrame) -> DataFrame:
             c = F.when(c != F.lit(""), c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
+
+
+def write_with_quarantine(kept: DataFrame, quarantine: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``out_dir/kept`` and ``out_dir/quarantine``, log how many rows were held back, and read the kept ones."""
+    spark, out_dir = kept.sparkSession, out_dir.rstrip("/")
+    kept.write.parquet(f"{out_dir}/kept")
+    quarantine.write.parquet(f"{out_dir}/quarantine")
+    held = spark.read.parquet(f"{out_dir}/quarantine").count()
+    if held:
+        logging.getLogger(__name__).warning("%d rows in quarantine: %s/quarantine", held, out_dir)
+    return spark.read.parquet(f"{out_dir}/kept")
