@@ -1,7 +1,7 @@
 """Date parsing and calendar arithmetic.
 
-A valid date is text ``yyyy-mm-dd`` that names a real calendar day, with nothing
-around it. Anything else (``2002-02-30``, ``15/03/2001``, ``0000-00-00``, a leading
+A valid date is text in the extract's date format, ``yyyy-mm-dd`` unless stated
+otherwise, that names a real calendar day, with nothing around it. Anything else (``2002-02-30``, ``15/03/2001``, ``0000-00-00``, a leading
 space) is not a date.
 """
 
@@ -13,13 +13,20 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO = "yyyy-mm-dd"
+DAY_FIRST = "d-m-yyyy"
+# Date formats of extracts: the text's shape, and the parser's pattern.
+DATE_FORMATS = {
+    ISO: (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    DAY_FIRST: (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", "d-M-yyyy"),
+}
 
 
-def parse_date(col: Column | str) -> Column:
-    """Strictly parse ``yyyy-mm-dd`` text; NULL for anything that is not a real day."""
+def parse_date(col: Column | str, date_format: str = ISO) -> Column:
+    """Strictly parse text in ``date_format``; NULL for anything that is not a real day."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    shape, pattern = DATE_FORMATS[date_format]
+    return F.when(c.rlike(shape), F.try_to_date(c, pattern))
 
 
 def is_blank(col: Column | str) -> Column:
@@ -28,10 +35,10 @@ def is_blank(col: Column | str) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def is_invalid_date(col: Column | str) -> Column:
+def is_invalid_date(col: Column | str, date_format: str = ISO) -> Column:
     """True when the value is present (non-empty) but not a valid date."""
     c = F.col(col) if isinstance(col, str) else col
-    return ~is_blank(c) & parse_date(c).isNull()
+    return ~is_blank(c) & parse_date(c, date_format).isNull()
 
 
 def add_calendar_step(d: dt.date, years: int = 0, months: int = 0, days: int = 0) -> dt.date:

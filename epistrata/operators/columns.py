@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import is_invalid_date, parse_date
+from ..functions.dates import ISO, is_invalid_date, parse_date
 from ..functions.names import (CONDITION_PREFIX, SOURCE_A_PREFIX, SOURCE_B_PREFIX,
                                UNUSED_PREFIXES, bare_name, condition_key, is_condition_column,
                                quote, strip_occurrence)
@@ -48,6 +48,16 @@ def normalise_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(quote(o)).alias(n) for o, n in normalised_names(df.columns)])
 
 
+def standard_headers(df: DataFrame, spelling: Mapping[str, str]) -> DataFrame:
+    """Rename headers from a source's own spelling, such as ``{":": "__"}`` for ``BD_MEDI:CPRD_COPD:1``."""
+    names = []
+    for name in df.columns:
+        for own, standard in spelling.items():
+            name = name.replace(own, standard)
+        names.append(name)
+    return df.toDF(*names)
+
+
 def condition_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if is_condition_column(c.strip())]
 
@@ -219,6 +229,24 @@ def coalesce_sources(df: DataFrame, output_names: Mapping[str, str] | None = Non
     return df.select(*out)
 
 
+def map_conditions(df: DataFrame, mapped: Sequence[tuple[str, Sequence[str]]], prefix: str = "BD_") -> DataFrame:
+    """One column per mapped condition in place of the source-specific ones.
+
+    ``mapped`` gives each name and its condition keys. The value is the first non-NULL text
+    among the columns with one of the keys, in column order. Names are independent of each
+    other, so two may share a column; a name without a column gives a warning and no column.
+    """
+    sources = [c for c in df.columns if is_condition_column(c.strip())]
+    out = [F.col(quote(c)) for c in df.columns if c not in sources]
+    for name, keys in mapped:
+        members = [F.col(quote(c)) for c in sources if condition_key(c) in keys]
+        if members:
+            out.append(F.coalesce(*members).alias(prefix + name))
+        else:
+            logging.getLogger(__name__).warning("no column for mapped condition %r", name)
+    return df.select(*out)
+
+
 def earliest_date(df: DataFrame, composites: Mapping[str, Sequence[str]],
                   drop_members: bool = True) -> DataFrame:
     """Composite conditions as the earliest non-NULL member date.
@@ -304,6 +332,6 @@ def fill_strata(df: DataFrame, strata: Sequence[str]) -> DataFrame:
     return df.withColumns(repl)
 
 
-def type_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Strictly parse date columns; text that is not a real ``yyyy-mm-dd`` day is NULL."""
-    return df.withColumns({c: parse_date(F.col(quote(c))) for c in columns})
+def type_dates(df: DataFrame, columns: Sequence[str], date_format: str = ISO) -> DataFrame:
+    """Strictly parse date columns; text that is no real day in ``date_format`` is NULL."""
+    return df.withColumns({c: parse_date(F.col(quote(c)), date_format) for c in columns})

@@ -16,14 +16,15 @@ uniqueness checks read only the key column.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import is_invalid_date
+from ..functions.dates import ISO, is_invalid_date
 from ..functions.names import quote
-from ..operators.columns import (coalesce_sources, decile_to_quintile, normalise_columns,
-                                 parse_int, threshold_band, type_dates)
+from ..operators.columns import (coalesce_sources, decile_to_quintile, map_conditions, normalise_columns,
+                                 parse_int, standard_headers, threshold_band, type_dates)
 from ..operators.dedup import deduplicate
 from ..operators.linkage import (assert_unique, drop_migrated, link_deprivation, link_one_to_one,
                                  link_stats, union_sources)
@@ -52,12 +53,19 @@ class CohortOptions:
     delivered_before: str | None = None
     # (condition key, output name) pairs chosen by a condition map.
     output_names: tuple = ()
+    # (name, condition keys) pairs: the cohort has these conditions in place of all.
+    mapped_conditions: tuple = ()
+    # A key of DATE_FORMATS, and (own spelling, standard spelling) pairs of the extracts' headers.
+    date_format: str = ISO
+    header_spelling: tuple = ()
 
 
 @dataclass
 class CohortInputs:
-    extract_a: DataFrame
-    extract_b: DataFrame
+    """The extracts, of which one may be absent, and the lookups that there are."""
+
+    extract_a: DataFrame | None
+    extract_b: DataFrame | None
     migrations: DataFrame | None = None
     hospital: DataFrame | None = None
     patient_deprivation: tuple = ()
@@ -95,33 +103,38 @@ def _record_json(df: DataFrame, key: str, delivered: str, source: str, reason) -
 
 def stacked_extracts(inputs: CohortInputs, opts: CohortOptions = CohortOptions()):
     """Deduplicated, normalised and stacked extract rows, plus their quarantine parts."""
-    a, b = inputs.extract_a, inputs.extract_b
-    if opts.delivered_before:
-        lock = F.lit(opts.delivered_before).cast("timestamp")
-        a = a.where(F.col(opts.delivered_col) < lock)
-        b = b.where(F.col(opts.delivered_col) < lock)
-    dedup_a = deduplicate(a, opts.key, opts.delivered_col, persist=True)
-    dedup_b = deduplicate(b, opts.key, opts.delivered_col, persist=True)
-    quarantine = (_record_json(dedup_a.conflicting_rows(a, opts.key), opts.key, opts.delivered_col, "A",
-                               "conflicting latest rows")
-                  .unionByName(_record_json(dedup_b.conflicting_rows(b, opts.key), opts.key,
-                                            opts.delivered_col, "B", "conflicting latest rows")))
-    kept_a = normalise_columns(dedup_a.kept)
-    kept_b = normalise_columns(dedup_b.kept)
-    if inputs.migrations is not None:
-        kept_a = drop_migrated(kept_a, kept_b, inputs.migrations, opts.practice_col)
-    stacked = union_sources(kept_b.withColumn(SOURCE_COL, F.lit("B")),
-                            kept_a.withColumn(SOURCE_COL, F.lit("A")))
-    stacked = coalesce_sources(blank_to_null(stacked), dict(opts.output_names) or None)
-    return stacked, quarantine, (dedup_a, dedup_b)
+    kept: dict[str, DataFrame] = {}
+    conflicts, held = [], []
+    for source, extract in (("B", inputs.extract_b), ("A", inputs.extract_a)):
+        if extract is None:
+            continue
+        extract = standard_headers(extract, dict(opts.header_spelling))
+        if opts.delivered_before:
+            extract = extract.where(F.col(opts.delivered_col) < F.lit(opts.delivered_before).cast("timestamp"))
+        found = deduplicate(extract, opts.key, opts.delivered_col, persist=True)
+        held.append(found)
+        conflicts.append(_record_json(found.conflicting_rows(extract, opts.key), opts.key, opts.delivered_col, source,
+                                      "conflicting latest rows"))
+        kept[source] = normalise_columns(found.kept)
+    if not kept:
+        raise ValueError("a cohort needs at least one extract")
+    if inputs.migrations is not None and len(kept) == 2:
+        kept["A"] = drop_migrated(kept["A"], kept["B"], inputs.migrations, opts.practice_col)
+    stacked = reduce(union_sources, (df.withColumn(SOURCE_COL, F.lit(source)) for source, df in kept.items()))
+    stacked = blank_to_null(stacked)
+    if opts.mapped_conditions:
+        stacked = map_conditions(stacked, opts.mapped_conditions)
+    else:
+        stacked = coalesce_sources(stacked, dict(opts.output_names) or None)
+    return stacked, reduce(DataFrame.unionByName, conflicts), tuple(held)
 
 
 def build_cohort(spark: SparkSession, inputs: CohortInputs, opts: CohortOptions = CohortOptions(),
                  validate: bool = True) -> CohortParts:
     """Run the cleaning steps; the stacked rows are materialised once in the checkpoint folder."""
     stacked, quarantine, held = stacked_extracts(inputs, opts)
-    bad_index = is_invalid_date(F.col(opts.index_col))
-    bad_end = is_invalid_date(F.col(opts.end_col))
+    bad_index = is_invalid_date(F.col(opts.index_col), opts.date_format)
+    bad_end = is_invalid_date(F.col(opts.end_col), opts.date_format)
     invalid = stacked.where(bad_index | bad_end)
     reason = (F.when(bad_index & bad_end, F.lit("invalid INDEX_DATE and END_DATE"))
               .when(bad_index, F.lit("invalid INDEX_DATE")).otherwise(F.lit("invalid END_DATE")))
@@ -132,7 +145,7 @@ def build_cohort(spark: SparkSession, inputs: CohortInputs, opts: CohortOptions
                        .alias("record")))
     valid = stacked.where(~(bad_index | bad_end))
     conditions = [c for c in valid.columns if c.startswith("BD_")]
-    typed = type_dates(valid, [opts.index_col, opts.end_col] + conditions)
+    typed = type_dates(valid, [opts.index_col, opts.end_col] + conditions, opts.date_format)
     if opts.age_col in typed.columns:
         typed = typed.withColumn(opts.age_col, parse_int(F.col(opts.age_col)))
 
@@ -157,7 +170,7 @@ def build_cohort(spark: SparkSession, inputs: CohortInputs, opts: CohortOptions
     conds = [c for c in cohort.columns if c.startswith("BD_")]
     cohort = cohort.select(*[quote(c) for c in lead + conds + rest], SOURCE_COL)
     stats = None
-    if inputs.migrations is not None:
+    if inputs.migrations is not None and inputs.extract_a is not None and inputs.extract_b is not None:
         stats = link_stats(inputs.extract_a, inputs.extract_b, inputs.migrations)
     return CohortParts(cohort, quarantine, stats, held)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.stats import poisson_limit_columns
-from ..operators import charts, compare, describe, disclosure, quality, standardise
+from ..operators import charts, compare, describe, disclosure, quality, ratios, standardise
 from ..operators import columns as C
 from ..operators import linkage as L
 from ..operators import rates as R
@@ -23,9 +23,10 @@ from ..streaming.cohort import current_cohort, start_cohort_stream
 from ..streaming.publish import current_publication, publish_stages
 from ..streaming.rates import current_rates, start_incremental_rates
 from ..study import DEFAULT_STUDY, MONTHLY_STUDY, OVERALL
+from . import studies
 from .batches import write_condition_batches
 from .cohort import SOURCE_COL, CohortInputs, CohortOptions, cohort_columns, stacked_extracts
-from .stages import TABLE1_ARM, TABLE1_CATEGORICAL, TABLE1_NUMERIC, study_run
+from .stages import TABLE1_ARM, TABLE1_CATEGORICAL, TABLE1_NUMERIC, study_run, write_table
 
 # The data lock of the standard study: rows delivered later are late arrivals.
 DATA_LOCK = "2008-06-01 00:00:00+00:00"
@@ -290,6 +291,28 @@ def rollup_consistency(spark, tables_dir):
                      & (~prev | (F.col("sub_den") == F.col("overall_den")))).alias("consistent"))
 
 
+def many_studies(spark, tables_dir):
+    return studies.run_studies(_cohort(spark, tables_dir), new_scratch_path(spark, "studies"))
+
+
+def rate_revisions(spark, tables_dir):
+    """Crude rates as they stood at the data lock beside those of all deliveries."""
+    locked = study_run(spark, tables_dir, cohort_options=CohortOptions(delivered_before=DATA_LOCK))
+    return studies.rate_revisions(locked.crude_public(), study_run(spark, tables_dir).crude_public())
+
+
+def configured_study(spark, tables_dir):
+    return studies.configured_rates(spark, tables_dir, new_scratch_path(spark, "configured-study"), REGION_RULES)
+
+
+def practice_case_ratios(spark, tables_dir):
+    return ratios.practice_case_ratios(_cohort(spark, tables_dir), DEFAULT_STUDY)
+
+
+def condition_pairs(spark, tables_dir):
+    return ratios.condition_pairs(_cohort(spark, tables_dir), DEFAULT_STUDY.prevalence_dates())
+
+
 # --- standardisation, comparison, disclosure --------------------------------------------
 
 
@@ -420,6 +443,18 @@ def error_bars(spark, tables_dir):
     return charts.error_bars(trend_series(spark, tables_dir))
 
 
+def standardised_trend_series(spark, tables_dir):
+    """Points of the standardised rates with the range of their chart and error bars clipped to it."""
+    run = study_run(spark, tables_dir)
+    series = charts.trend_series(run.dsr_public(), [name for name, _ in run.study.standard_breakdowns])
+    keys = ["Measure", "Condition", "Group", "Subgroup", "Date"]
+    for measure in (R.INCIDENCE, R.PREVALENCE):
+        write_table(series.join(charts.error_bars(series), keys).where(F.col("Measure") == measure),
+                    run.path(f"report/series_{measure.lower()}"))
+    found = run.table("report/series_incidence").unionByName(run.table("report/series_prevalence"))
+    return found.select(*keys, "point_no", "Rate", "Lower_CI", "Upper_CI", "y_lo", "y_hi", "err_plus", "err_minus", "label")
+
+
 def age_histogram(spark, tables_dir):
     return charts.histogram(_cohort(spark, tables_dir), "AGE", "SEX", bins=20)
 

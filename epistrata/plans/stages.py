@@ -9,6 +9,7 @@ application, a stage over the same input folder and study is written once and re
 from __future__ import annotations
 
 import threading
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import compare, describe, disclosure, standardise
 from ..operators import rates as R
 from ..operators.charts import error_bars, trend_series
-from ..session import new_scratch_path
+from ..session import file_stamps, new_scratch_path
 from ..sources import tables as t
 from ..study import DEFAULT_STUDY, Study
 from .cohort import CohortInputs, CohortOptions, build_cohort, cohort_columns, write_cohort
@@ -125,15 +126,19 @@ class StudyRun:
     # --- stage 4: comparison -----------------------------------------------------
 
     def inequality(self, include_groups=None) -> DataFrame:
+        """Ratios to Overall; a selection of breakdowns has tables of its own beside the full ones."""
+        groups = tuple(sorted(include_groups)) if include_groups else None
+        beside = f"_{zlib.crc32(repr(groups).encode()):08x}" if groups else ""
+
         def build():
             table = compare.inequality_table(self.dsr_public(), self.study, include_groups)
-            written = write_table(table, self.path("zscore_results"), True)
+            written = write_table(table, self.path(f"zscore_results{beside}"), True)
             ratios = written.select("Measure", "Group", "Date", "Ratio")
-            write_table(compare.ratios_by_year(ratios), self.path("ratios_by_year"), True)
-            write_table(compare.ratios_overall(ratios), self.path("ratios_overall"), True)
+            write_table(compare.ratios_by_year(ratios), self.path(f"ratios_by_year{beside}"), True)
+            write_table(compare.ratios_overall(ratios), self.path(f"ratios_overall{beside}"), True)
             return True
-        self._once(("inequality", tuple(include_groups) if include_groups else None), build)
-        return self.table("zscore_results")
+        self._once(("inequality", groups), build)
+        return self.table(f"zscore_results{beside}")
 
     # --- stage 5: publishable tables ----------------------------------------------
 
@@ -207,8 +212,8 @@ _RUNS_LOCK = threading.Lock()
 
 def study_run(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY,
               cohort_options: CohortOptions = CohortOptions()) -> StudyRun:
-    """The shared run of ``study`` over ``tables_dir`` in this Spark application."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), study, cohort_options)
+    """The shared run of ``study`` over ``tables_dir`` in this Spark application, as long as the files stay the same."""
+    key = (spark.sparkContext.applicationId, file_stamps(spark, tables_dir), study, cohort_options)
     with _RUNS_LOCK:
         if key not in _RUNS:
             _RUNS[key] = StudyRun(spark, tables_dir.rstrip("/"), study, cohort_options=cohort_options)

@@ -78,3 +78,33 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def file_stamps(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and modification time of every file under ``path``: it changes when the data do."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(jpath, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Say that all tables of a version folder are written."""
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{folder}/complete")
+
+
+def newest_complete(spark: SparkSession, versions: str) -> str:
+    """The newest version folder that was marked complete; a stop while writing leaves the one before."""
+    for name in reversed(list_subdirs(spark, versions)):
+        if "_SUCCESS" in {path.rsplit("/", 1)[-1] for path, _, _ in _files_of(spark, f"{versions}/{name}/complete")}:
+            return f"{versions}/{name}"
+    raise FileNotFoundError(f"no complete version under {versions}")
+
+
+def _files_of(spark: SparkSession, folder: str) -> tuple[tuple[str, int, int], ...]:
+    parent, _, name = folder.rpartition("/")
+    return file_stamps(spark, folder) if name in list_subdirs(spark, parent) else ()

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ..operators import compare, disclosure, standardise
 from ..operators import rates as R
+from ..session import newest_complete
 from ..study import Study
-from .rates import latest_version
 
 
 def publish_stages(weights: DataFrame, study: Study) -> Callable[[DataFrame, str], None]:
@@ -39,7 +39,4 @@ def publish_stages(weights: DataFrame, study: Study) -> Callable[[DataFrame, str
 
 
 def current_publication(spark: SparkSession, out_dir: str, table: str = "publish_crude") -> DataFrame:
-    path = latest_version(spark, out_dir)
-    if path is None:
-        raise FileNotFoundError(f"no publication written under {out_dir}")
-    return spark.read.parquet(f"{path}/{table}")
+    return spark.read.parquet(f"{newest_complete(spark, out_dir.rstrip('/'))}/{table}")

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..operators import rates as R
-from ..session import list_subdirs
+from ..session import mark_complete, newest_complete
 from ..study import DEFAULT_STUDY, Study
 
 VERSION_PREFIX = "batch_"
@@ -28,11 +28,6 @@ def version_path(out_dir: str, batch_id: int) -> str:
     return f"{out_dir.rstrip('/')}/{VERSION_PREFIX}{batch_id:09d}"
 
 
-def latest_version(spark: SparkSession, out_dir: str) -> str | None:
-    names = [n for n in list_subdirs(spark, out_dir) if n.startswith(VERSION_PREFIX)]
-    return f"{out_dir.rstrip('/')}/{names[-1]}" if names else None
-
-
 def start_incremental_rates(spark: SparkSession, source: str, schema: StructType, out_dir: str,
                             checkpoint_dir: str, study: Study = DEFAULT_STUDY,
                             conditions: Sequence[str] | None = None,
@@ -61,6 +56,7 @@ def start_incremental_rates(spark: SparkSession, source: str, schema: StructType
             rates.write.mode("overwrite").parquet(f"{target}/crude")
             if on_batch is not None:
                 on_batch(spark.read.parquet(f"{target}/crude"), target)
+            mark_complete(spark, target)
         finally:
             cells.unpersist()
 
@@ -71,7 +67,4 @@ def start_incremental_rates(spark: SparkSession, source: str, schema: StructType
 
 
 def current_rates(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = latest_version(spark, out_dir)
-    if path is None:
-        raise FileNotFoundError(f"no rates written under {out_dir}")
-    return spark.read.parquet(f"{path}/crude")
+    return spark.read.parquet(f"{newest_complete(spark, out_dir.rstrip('/'))}/crude")
