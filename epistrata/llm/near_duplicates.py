@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components, written
@@ -25,7 +25,6 @@ REGISTERS = BANDS * ROWS
 BASE, OFFSET = 1.1, 12
 BLOCK = 256                             # members of a bucket that are compared in one go
 SLACK = 0.1                             # an estimate this far below the threshold is still verified
-SURE = 0.08                             # an estimate this far above it stands for a link when pruning
 
 _rng = np.random.default_rng(5)
 _PLACE = _rng.integers(1, 1 << 63, SHINGLE + 1, dtype=np.uint64) | np.uint64(1)
@@ -112,95 +111,105 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles ^ places).sum(dtype=np.uint64)])).view(np.int64)[0])
 
 
-def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of set ids that share a band and whose estimate is near or over ``threshold``.
+def candidate_groups(sets: DataFrame, threshold: float) -> DataFrame:
+    """``node`` (a set id) and ``component`` of the groups that estimates near or over ``threshold`` join.
 
-    A bucket of more than ``BLOCK`` sets is dealt out as pairs of blocks, so that a task never
-    holds a whole bucket and every pair still meets. Two sets that are both surely linked
-    with the first of their block need no pair of their own.
+    Sets that share a band of registers are compared by their sketches. A bucket of more than
+    ``BLOCK`` sets is dealt out as pairs of blocks, so that a task never holds a whole bucket and
+    every pair still meets. A block passes on what joins its sets, never all of its pairs.
     """
-    members = sets.select("set_id", F.posexplode("bands").alias("band", "value"))
     bucket = Window.partitionBy("band", "value")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    members = (members.withColumn("members", F.count("*").over(bucket)).where("members > 1")
-               .withColumn("blocks", blocks)
-               .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-               .select("set_id", "band", F.xxhash64("band", "value").alias("bucket"), "block",
-                       F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-               .withColumn("cell", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")))
-               .withColumn("inner", F.col("block") == F.col("other")))
-    full = (members.join(sets.select("set_id", "n_shingles", "bands"), "set_id")
-            .select("cell", "set_id", "band", "block", "inner", "n_shingles", "bands")
-            .repartition("cell").sortWithinPartitions("cell", "block", "set_id"))
+    members = (sets.select("set_id", F.posexplode("bands").alias("band", "value"))
+               .withColumn("members", F.count("*").over(bucket)).where("members > 1"))
+    cells = _in_blocks(members, F.xxhash64("band", "value"), F.col("members"))
+    full = (cells.join(sets.select("set_id", "n_shingles", "bands"), "set_id")
+            .select("cell", "set_id", "block", "inner", "n_shingles", "bands").repartition("cell").sortWithinPartitions("cell"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_cells(batches):
-            a, b = _near_pairs(table, threshold)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            x, y, _ = _close_pairs(table, threshold)
+            ids = table.column("set_id").to_numpy()
+            label = _joined(len(ids), x, y)
+            moved = np.flatnonzero(label != np.arange(len(ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[label[moved]])], names=["a", "b"])
 
-    return full.mapInArrow(compare, "a long, b long").distinct()
+    return connected_components(full.mapInArrow(compare, "a long, b long"))
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _in_blocks(members: DataFrame, group: Column, size: Column) -> DataFrame:
+    """``members`` once for each cell they belong to: a group's only block, or each pair of its blocks."""
+    return (members.withColumn("blocks", F.ceil(size / BLOCK).cast("int"))
+            .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("set_id", "block", (F.col("block") == F.col("other")).alias("inner"),
+                    F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch], enough_bytes: int = 16_000_000) -> Iterator[pa.Table]:
     """Tables that hold each cell whole; a cell has at most about two blocks of rows."""
     held: list[pa.RecordBatch] = []
-    rows = 0
     for batch in batches:
         held.append(batch)
-        rows += batch.num_rows
-        if rows < 4096:
+        if sum(b.num_rows for b in held) < 4096 and sum(b.nbytes for b in held) < enough_bytes:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
         cells = table.column("cell").to_numpy()
         cut = int(np.flatnonzero(cells != cells[-1])[-1]) + 1 if cells[0] != cells[-1] else 0
         if cut:
-            yield table.slice(0, cut)
-        held, rows = table.slice(cut).to_batches(), table.num_rows - cut
-    if rows:
-        yield pa.Table.from_batches(held)
+            yield table.slice(0, cut).combine_chunks()
+        held = table.slice(cut).to_batches()
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _near_pairs(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    table = table.combine_chunks()
-    cell, ids, band, block, n = (table.column(c).to_numpy() for c in ("cell", "set_id", "band", "block", "n_shingles"))
+def _close_pairs(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows of a cell whose estimated similarity is near or over ``threshold``, and the estimate."""
+    cell, block, n = (table.column(c).to_numpy() for c in ("cell", "block", "n_shingles"))
     inner = table.column("inner").to_numpy()
-    packed = table.column("bands").chunk(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, BANDS)
-    sketches = np.ascontiguousarray(packed).view(np.uint8)
-    first = np.searchsorted(np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1]))), np.arange(len(cell)), "right")
-    starts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))[first - 1]
-    sure = np.zeros(len(cell), dtype=bool)
-    left, right, similar = [], [], []
+    bands = table.column("bands").chunk(0).flatten().to_numpy(zero_copy_only=False)
+    sketches = np.ascontiguousarray(bands.reshape(-1, BANDS)).view(np.uint8)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for step in range(1, len(cell)):
         i = np.flatnonzero(cell[step:] == cell[:-step])
         if not len(i):
             break
         k = i + step
-        alike = np.minimum(n[i], n[k]) >= threshold * np.maximum(n[i], n[k])
-        i, k = i[alike], k[alike]
+        fit = np.minimum(n[i], n[k]) >= threshold * np.maximum(n[i], n[k])
+        fit &= inner[i] & inner[k] | (block[i] != block[k])     # pairs of one block meet in its own cell
+        i, k = i[fit], k[fit]
         for part in range(0, len(i), 8192):
             x, y = i[part:part + 8192], k[part:part + 8192]
             close = np.count_nonzero(sketches[x] == sketches[y], axis=1) >= (threshold - 0.15) * REGISTERS
             x, y = x[close], y[close]
             if len(x):
-                found = estimate(sketches[x], sketches[y], n[x], n[y])
-                near = found >= threshold - SLACK
-                left.append(x[near])
-                right.append(y[near])
-                similar.append(found[near])
-    if not left:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    x, y, s = np.concatenate(left), np.concatenate(right), np.concatenate(similar)
-    leads = x == starts[x]
-    sure[y[leads & (s >= threshold + SURE)]] = True
-    keep = leads | ~(sure[x] & sure[y])
-    keep &= inner[x] & inner[y] | (block[x] != block[y])
-    return ids[x[keep]], ids[y[keep]]
-
-
-def verified_links(docs: DataFrame, pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
-    """The ``pairs`` whose full shingle sets have 100 * intersection >= percent * union."""
-    needed = (pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-              .join(sets.select("set_id", "doc_id"), "set_id").select("doc_id"))
+                similar = estimate(sketches[x], sketches[y], n[x], n[y])
+                near = similar >= threshold - SLACK
+                found.append((x[near], y[near], similar[near]))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _joined(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the first row that the pairs lead to."""
+    label = np.arange(n)
+    while True:
+        new = label.copy()
+        np.minimum.at(new, x, label[y])
+        np.minimum.at(new, y, label[x])
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
+def verified_links(docs: DataFrame, groups: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all sets of ``groups`` with 100 * intersection >= percent * union.
+
+    Each full set goes to its group's task; a large group is dealt out as pairs of blocks. Pairs are
+    tried from the most similar on, and those that verified links have joined already are left out.
+    """
+    sizes = groups.groupBy("component").count()
+    members = written(groups.join(sizes, "component").select(F.col("node").alias("set_id"), "component", "count")
+                      .join(sets, "set_id"), "candidates")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,23 +218,36 @@ def verified_links(docs: DataFrame, pairs: DataFrame, sets: DataFrame, threshold
                 [pa.array([set_id(f) if len(f) else None for f in found], pa.int64()),
                  pa.array([f.tobytes() for f in found], pa.binary())], names=["set_id", "shingles"])
 
-    full = written(docs.join(needed, "doc_id", "left_semi").select("text")
+    full = written(docs.join(members.select("doc_id"), "doc_id", "left_semi").select("text")
                    .mapInArrow(hashes, "set_id long, shingles binary"), "shingle-sets")
+    cells = (_in_blocks(members, F.col("component"), F.col("count")).join(members.select("set_id", "n_shingles", "bands"), "set_id")
+             .join(full, "set_id").repartition("cell").sortWithinPartitions("cell"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate((x, y))
+        for table in _whole_cells(batches):
+            x, y, similar = _close_pairs(table, threshold_percent / 100)
+            ids, shingles, links = table.column("set_id").to_numpy(), table.column("shingles"), []
+            leader = list(range(len(ids)))
+
+            def find(i: int) -> int:
+                while leader[i] != i:
+                    leader[i] = i = leader[leader[i]]
+                return i
+
+            for k in np.argsort(-similar, kind="stable"):
+                i, j = find(int(x[k])), find(int(y[k]))
+                if i == j:
+                    continue
+                both = np.concatenate([np.frombuffer(shingles[int(r)].as_buffer(), np.uint64) for r in (x[k], y[k])])
                 both.sort(kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= threshold_percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                if 100 * common >= threshold_percent * (len(both) - common):
+                    leader[i] = j
+                    links.append((ids[x[k]], ids[y[k]]))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
 
-    return (pairs.join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"))
+    return cells.mapInArrow(verify, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -244,8 +266,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     sets = written(sketches.where("set_id is not null").groupBy("set_id")
                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                         F.first("bands").alias("bands")), "sets")
-    pairs = written(candidate_pairs(sets, threshold_percent / 100), "pairs")
-    links = verified_links(docs, pairs, sets, threshold_percent)
+    links = verified_links(docs, candidate_groups(sets, threshold_percent / 100), sets, threshold_percent)
     linked = written(connected_components(links).join(sets.select(F.col("set_id").alias("node"), "doc_id"), "node"),
                      "linked")
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
