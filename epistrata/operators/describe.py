@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import quote
@@ -30,6 +30,11 @@ def _armed(df: DataFrame, arm: str) -> DataFrame:
     return df.where(F.col(quote(arm)).isNotNull())
 
 
+def arms_of(df: DataFrame, arm: str) -> list[str]:
+    """The first three arms at most, in text order: enough to tell whether there are two."""
+    return sorted(r[0] for r in _armed(df, arm).select(F.col(quote(arm)).cast("string")).distinct().limit(3).collect())
+
+
 def level_counts(df: DataFrame, variables: Sequence[str], arm: str) -> DataFrame:
     """Rows per variable, arm and level (NULL level included): one unpivot, one aggregate."""
     src = _armed(df, arm).select(F.col(quote(arm)).cast("string").alias("arm"),
@@ -111,7 +116,7 @@ def t_test(df: DataFrame, variables: Sequence[str], arm: str) -> DataFrame:
 
     A variable without any value gives a row of NULLs.
     """
-    arms = sorted(r[0] for r in _armed(df, arm).select(F.col(quote(arm)).cast("string")).distinct().limit(3).collect())
+    arms = arms_of(df, arm)
     if len(arms) != 2:
         raise ValueError(f"the t-test needs exactly two arms, found {'more' if len(arms) > 2 else len(arms)}")
     long = _numeric_long(df, variables, arm).where(F.col("value").isNotNull())
@@ -176,3 +181,61 @@ def table_one(categorical: DataFrame, numeric: DataFrame, chi: DataFrame, tt: Da
     rows = wide.unionByName(headers, allowMissingColumns=True)
     w = Window.partitionBy("variable").orderBy("kind", "label")
     return rows.withColumn("row_no", F.row_number().over(w)).orderBy("variable", "row_no")
+
+
+def _plain(value) -> Column:
+    """Two decimals without trailing zeros but one at least; NULL reads NA."""
+    text = F.round(value, 2).cast("decimal(38, 2)").cast("string")
+    return F.coalesce(F.regexp_replace(text, "0$", ""), F.lit("NA"))
+
+
+def _with_share(n, share) -> Column:
+    return F.concat(F.coalesce(n, F.lit(0)).cast("string"), F.lit(" ("), _plain(F.coalesce(share, F.lit(0.0))), F.lit("%)"))
+
+
+def table_one_layout(categorical: DataFrame, numeric: DataFrame, variables: Sequence[str], arms: Sequence[str],
+                     p_values: DataFrame | None = None) -> DataFrame:
+    """Table 1 as it is printed: ``row_no``, ``Group``, ``Subgroup``, then ``Missing_k`` and ``Count_k`` per arm, ``pvalue``.
+
+    A categorical variable has a row per level seen in any arm, a numeric one a row of mean and
+    spread and one of median and range. Name, missing rows and p-value stand on a variable's
+    first row alone. Without ``p_values`` there is no such column.
+    """
+    def of(arm: str, column: str) -> Column:
+        return F.max(F.when(F.col("arm") == arm, F.col(column)))
+
+    total = numeric.select("arm", "group_total").union(categorical.select("arm", "group_total")).distinct()
+    total = total.agg(*(of(a, "group_total").alias(f"rows_{k}") for k, a in enumerate(arms)))
+    counts = [_with_share(of(a, "n"), of(a, "percent")).alias(f"Count_{k}") for k, a in enumerate(arms, 1)]
+    levels = categorical.groupBy("variable", "level").agg(*counts).select(
+        "variable", F.lit(0).alias("part"), F.col("level").alias("Subgroup"), *(f"Count_{k + 1}" for k in range(len(arms))))
+    parts = []
+    for part, figures in enumerate((("mean", "sd"), ("median", "min", "max"))):
+        parts.append(numeric.groupBy("variable").agg(*(F.concat_ws(" ", *(_plain(of(a, f)) for f in figures)).alias(f"Count_{k}")
+                                                       for k, a in enumerate(arms, 1)))
+                     .select("variable", F.lit(part).alias("part"), F.lit(("mean std", "median min max")[part]).alias("Subgroup"),
+                             *(f"Count_{k + 1}" for k in range(len(arms)))))
+    missing = (categorical.select("variable", "arm", "n_missing").union(numeric.select("variable", "arm", "n_missing"))
+               .groupBy("variable").agg(*(of(a, "n_missing").alias(f"missing_{k}") for k, a in enumerate(arms)))
+               .crossJoin(F.broadcast(total)))                  # one row
+    shown = []
+    for k in range(len(arms)):                                  # an arm without any level has all its rows missing
+        n, rows = F.coalesce(f"missing_{k}", f"rows_{k}"), F.col(f"rows_{k}")
+        shown.append(_with_share(n, F.when(rows > 0, 100.0 * n / rows)).alias(f"Missing_{k + 1}"))
+    names = categorical.sparkSession.createDataFrame(list(enumerate(variables)), "place int, variable string")
+    heads = missing.select("variable", *shown).join(names, "variable")
+    if p_values is not None:
+        heads = heads.join(p_values.select("variable", _plain(F.col("p_value")).alias("pvalue")), "variable", "left")
+    order = Window.partitionBy("variable").orderBy("part", "Subgroup")
+    rows = levels.unionByName(parts[0]).unionByName(parts[1]).withColumn("own_no", F.row_number().over(order)).join(heads, "variable")
+    sizes = rows.groupBy("place").agg(F.count("*").alias("n"))  # one row per variable
+    before = sizes.select("place", F.coalesce(F.sum("n").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)),
+                                              F.lit(0)).alias("before"))
+
+    def first(column: str) -> Column:
+        return F.when(F.col("own_no") == 1, F.coalesce(column, F.lit("NA"))).otherwise("").alias(column)
+
+    cells = [c for k in range(1, len(arms) + 1) for c in (first(f"Missing_{k}"), F.col(f"Count_{k}"))]
+    return rows.join(before, "place").select(
+        (F.col("before") + F.col("own_no")).cast("int").alias("row_no"), F.when(F.col("own_no") == 1, F.col("variable")).otherwise("").alias("Group"),
+        "Subgroup", *cells, *([first("pvalue")] if p_values is not None else []))

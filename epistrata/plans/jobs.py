@@ -428,6 +428,35 @@ def table_one(spark, tables_dir):
     return run.table("report/table1")
 
 
+def table_one_layout(spark, tables_dir):
+    run = study_run(spark, tables_dir)
+    run.report()
+    return run.table("report/table1_layout")
+
+
+def whole_cohort_table_one(spark, tables_dir):
+    return study_run(spark, tables_dir).whole_table_one()
+
+
+def result_tables_csv(spark, tables_dir):
+    """The four rate tables of the study, read back from their CSV files."""
+    folder = study_run(spark, tables_dir).write_csv_results()
+    found = []
+    for name in ("inc_crude", "prev_crude", "inc_DSR", "prev_DSR"):
+        columns = study_run(spark, tables_dir).table(name).columns
+        table = X.read_csv_text(spark, f"{folder}/{name}", columns)
+        measure = R.INCIDENCE if name.startswith("inc") else R.PREVALENCE
+
+        def number(c, kind="double", table=table):
+            return (F.col(c) if c in table.columns else F.lit(None)).cast(kind)
+
+        found.append(table.select(
+            F.lit(name).alias("result_table"), "Condition", "Group", "Subgroup", F.to_date("Date").alias("Date"),
+            number("Numerator", "long").alias("Numerator"), number("Denominator").alias("Denominator"), number(measure).alias("Rate"),
+            *(number(c).alias(c) for c in ("Lower_CI", "Upper_CI", "DSR_Var"))))
+    return found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3])
+
+
 def cohort_report(spark, tables_dir):
     return study_run(spark, tables_dir).report()
 

@@ -20,6 +20,7 @@ from ..operators import rates as R
 from ..operators.charts import error_bars, trend_series
 from ..session import file_stamps, new_scratch_path
 from ..sources import tables as t
+from ..sources.extracts import write_csv_dataset
 from ..study import DEFAULT_STUDY, Study
 from .cohort import CohortInputs, CohortOptions, build_cohort, cohort_columns, write_cohort
 
@@ -27,6 +28,10 @@ from .cohort import CohortInputs, CohortOptions, build_cohort, cohort_columns, w
 TABLE1_CATEGORICAL = ("AGE_CATEGORY", "SEX", "REGION", "ETHNICITY", "IMD_QUINTILE")
 TABLE1_NUMERIC = ("AGE", "n_admissions", "total_bed_days")
 TABLE1_ARM = "AGE_BINARY"
+# Tables that are also written as CSV.
+CSV_RESULTS = ("inc_crude", "prev_crude", "inc_DSR", "prev_DSR", "zscore_results", "ratios_by_year", "ratios_overall",
+               "Publish/inc_crude", "Publish/prev_crude", "Publish/inc_DSR", "Publish/prev_DSR", "report/table1_layout",
+               "report/table1_whole")
 
 
 def write_table(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
@@ -168,18 +173,49 @@ class StudyRun:
     def masked_cohort(self) -> DataFrame:
         return describe.mask_missing(self.cohort_public(), list(TABLE1_CATEGORICAL))
 
+    def whole_table_one(self) -> DataFrame:
+        """Table 1 of the whole cohort, without arms and tests."""
+        def build():
+            everyone = F.lit("all").alias("everyone")
+            cat = describe.categorical_summary(self.masked_cohort().select("*", everyone), TABLE1_CATEGORICAL, "everyone")
+            num = describe.numeric_summary(self.cohort_public().select("*", everyone), TABLE1_NUMERIC, "everyone")
+            table = describe.table_one_layout(cat, num, [*TABLE1_CATEGORICAL, *TABLE1_NUMERIC], ["all"])
+            write_table(table.withColumnsRenamed({"Missing_1": "Missing", "Count_1": "Count"}), self.path("report/table1_whole"))
+            return True
+        self._once("whole_table_one", build)
+        return self.table("report/table1_whole")
+
+    def write_csv_results(self) -> str:
+        """Every result table as CSV with a header, in the folder that is returned."""
+        def build():
+            self.run_all()
+            for name in CSV_RESULTS:
+                write_csv_dataset(self.table(name), self.path(f"csv/{name}"))
+            return True
+        self._once("csv", build)
+        return self.path("csv")
+
     def report(self) -> DataFrame:
-        """Table 1 figures, tests and chart data; returns the categorical summary."""
+        """Table 1 figures, tests and chart data; returns the categorical summary.
+
+        The tests need two arms; a cohort with one, such as adults alone, has Table 1 without them.
+        """
         def build():
             masked = self.masked_cohort()
+            self.whole_table_one()
             cat = write_table(describe.categorical_summary(masked, TABLE1_CATEGORICAL, TABLE1_ARM),
                               self.path("report/categorical_summary"), True)
             num = write_table(describe.numeric_summary(self.cohort_public(), TABLE1_NUMERIC, TABLE1_ARM),
                               self.path("report/numeric_summary"), True)
             chi = write_table(describe.chi_square(masked, TABLE1_CATEGORICAL, TABLE1_ARM),
                               self.path("report/chi_square"), True)
-            tt = write_table(describe.t_test(self.cohort_public(), TABLE1_NUMERIC, TABLE1_ARM),
-                             self.path("report/t_test"), True)
+            arms = describe.arms_of(masked, TABLE1_ARM)
+            tt = (describe.t_test(self.cohort_public(), TABLE1_NUMERIC, TABLE1_ARM) if len(arms) == 2
+                  else self.spark.createDataFrame([], "variable string, statistic double, df long, p_value double"))
+            tt = write_table(tt, self.path("report/t_test"), True)
+            p_values = chi.select("variable", "p_value").union(tt.select("variable", "p_value"))
+            write_table(describe.table_one_layout(cat, num, [*TABLE1_CATEGORICAL, *TABLE1_NUMERIC], arms, p_values),
+                        self.path("report/table1_layout"))
             write_table(describe.table_one(cat, num, chi, tt), self.path("report/table1"), True)
             for kind, rates in (("crude", self.crude_public()), ("standardised", self.dsr_public())):
                 shown = None if kind == "crude" else [n for n, _ in self.study.standard_breakdowns]

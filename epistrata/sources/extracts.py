@@ -71,14 +71,21 @@ def write_csv_dataset(df: DataFrame, path: str, mode: str = "overwrite") -> None
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read back a CSV dataset written by ``write_csv_dataset``, every column as text."""
+    """Read back a CSV dataset written by ``write_csv_dataset``, every column as text.
+
+    A quoted empty field is the empty string and an unquoted one NULL. Spark's reader takes both
+    for NULL, so it is told to return a mark for the quoted one.
+    """
     schema = ", ".join(f"{quote(c)} string" for c in columns)
-    return (spark.read
+    empty = "\u0001empty\u0001"
+    rows = (spark.read
             .schema(schema)
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
+            .option("emptyValue", empty)
             .option("multiLine", True)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .csv(path))
+    return rows.select(*[F.when(F.col(quote(c)) == empty, "").otherwise(F.col(quote(c))).alias(c) for c in columns])

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from epistrata.operators import describe
 from epistrata.operators import rates as R
 from epistrata.operators.ratios import condition_pairs, practice_case_ratios
 from epistrata.plans import jobs, studies
@@ -108,3 +109,32 @@ def test_new_files_start_a_new_run(spark, tmp_path):
     assert jobs.study_run(spark, str(tmp_path), Study()) is first
     spark.range(2).write.mode("append").parquet(str(tmp_path / "extract_a.parquet"))
     assert jobs.study_run(spark, str(tmp_path), Study()) is not first
+
+
+def test_csv_results_hold_the_rates_to_the_last_digit(spark, data_root):
+    tables_dir = f"{data_root}/sf0.01"
+    found = jobs.result_tables_csv(spark, tables_dir)
+    crude = jobs.crude_rates(spark, tables_dir).drop("Measure")
+    same = found.where("result_table in ('inc_crude', 'prev_crude')").select(*crude.columns)
+    assert same.exceptAll(crude).isEmpty() and crude.exceptAll(same).isEmpty()
+    dsr = jobs.standardised_rates(spark, tables_dir)
+    same = found.where("result_table in ('inc_DSR', 'prev_DSR')").select("Condition", "Group", "Subgroup", "Date", "Rate", "DSR_Var")
+    assert same.exceptAll(dsr.select(*same.columns)).isEmpty() and same.count() == dsr.count()
+
+
+def test_table_one_is_laid_out_with_and_without_arms(spark):
+    people = spark.createDataFrame([("x", "a", 1.0), ("x", "b", 2.0), ("x", None, None), ("y", "b", 2.005)] + [("y", "é", 4.0)] * 7,
+                                   "arm string, level string, n double")
+
+    def layout(df, arms):
+        cat, num = describe.categorical_summary(df, ["level"], "arm"), describe.numeric_summary(df, ["n"], "arm")
+        p = describe.t_test(df, ["n"], "arm") if len(arms) == 2 else None
+        return [tuple(r) for r in describe.table_one_layout(cat, num, ["level", "n"], arms, p).orderBy("row_no").collect()]
+
+    found = layout(people, ["x", "y"])
+    assert [r[:7] for r in found] == [
+        (1, "level", "a", "1 (33.33%)", "1 (50.0%)", "0 (0.0%)", "0 (0.0%)"), (2, "", "b", "", "1 (50.0%)", "", "1 (12.5%)"),
+        (3, "", "é", "", "0 (0.0%)", "", "7 (87.5%)"), (4, "n", "mean std", "1 (33.33%)", "1.5 0.71", "0 (0.0%)", "3.75 0.71"),
+        (5, "", "median min max", "", "1.5 1.0 2.0", "", "4.0 2.01 4.0")]
+    assert [r[7] == "" for r in found] == [False, True, True, False, True] and found[0][7] == "NA"
+    assert layout(people.where("arm = 'x'"), ["x"])[0] == (1, "level", "a", "1 (33.33%)", "1 (50.0%)")
