@@ -4,19 +4,18 @@ Of a patient's rows, those with the greatest delivery time are the candidates. W
 all candidates are equal in every column the patient keeps that row; otherwise the
 patient is left out and all its rows go to the quarantine.
 
-The test runs as one aggregate per patient that Spark can pre-aggregate map-side:
-the greatest ``(delivery time, row)`` and the least ``(-delivery time, row)`` structs.
-Both pick a candidate row; they are equal exactly when all candidates are equal. A
-patient with many copies is folded on the map side, so a hot key never reaches one
-task whole, and nothing is collected per group.
+One aggregate per patient, which Spark can pre-aggregate map-side, takes the greatest
+``(delivery time, row)``, a candidate, and the greatest and least digest of the candidates,
+which are equal exactly when all candidates are. So a row is shuffled once, with two short
+digests beside it. A patient with many copies is folded on the map side, a hot key never
+reaches one task whole, and nothing is collected per group.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import quote
@@ -25,47 +24,44 @@ from ..sources.tables import write_with_quarantine
 
 @dataclass
 class Deduplicated:
-    flagged: DataFrame
     kept: DataFrame
     conflicting_ids: DataFrame
 
     def conflicting_rows(self, source: DataFrame, key: str) -> DataFrame:
         return source.join(self.conflicting_ids, on=key, how="left_semi")
 
-    def release(self) -> None:
-        if self.flagged.storageLevel.useMemory or self.flagged.storageLevel.useDisk:
-            self.flagged.unpersist()
+
+def _digest(columns: list[str]) -> Column:
+    """128 bits of a row: two hash chains over its values, and over which of them are NULL."""
+    cols = [F.col(quote(c)) for c in columns]
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cols])
+    return F.struct(*(F.xxhash64(F.lit(seed), nulls, *cols) for seed in (1, 2)))
 
 
 def deduplicate(df: DataFrame, key: str = "PATIENT_ID", order: str = "RECEIVED_AT",
-                persist: bool = False) -> Deduplicated:
+                shared_dir: str | None = None) -> Deduplicated:
     """Reduce ``df`` to one row per ``key`` (see the module docstring).
 
-    With ``persist`` the per-patient aggregate is kept (memory, then disk) so that the
-    kept rows and the quarantine share one computation; call ``release`` afterwards.
+    With ``shared_dir`` the aggregate is written there once, so that the kept rows and the
+    quarantine share it and a lost executor does not repeat it.
     """
     cols = df.columns
-    fields = [F.col(quote(c)).alias(f"c{i}") for i, c in enumerate(cols)]
     rank = F.unix_micros(F.col(quote(order))) if dict(df.dtypes)[order].startswith("timestamp") \
         else F.col(quote(order))
-    agg = df.groupBy(quote(key)).agg(
-        F.max(F.struct(rank.alias("r"), *fields)).alias("hi"),
-        F.min(F.struct((-rank).alias("r"), *fields)).alias("lo"))
-    same = None
-    for i in range(len(cols)):
-        eq = F.col(f"hi.c{i}").eqNullSafe(F.col(f"lo.c{i}"))
-        same = eq if same is None else (same & eq)
-    flagged = agg.select(F.col(quote(key)), F.col("hi"), same.alias("same"))
-    if persist:
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    kept = flagged.where("same").select(*[F.col(f"hi.c{i}").alias(c) for i, c in enumerate(cols)])
-    conflicting = flagged.where(~F.col("same")).select(F.col(quote(key)))
-    return Deduplicated(flagged, kept, conflicting)
+    fields = [F.col(quote(c)).alias(f"c{i}") for i, c in enumerate(cols)]
+    found = df.groupBy(F.col(quote(key)).alias("key")).agg(
+        F.max(F.struct(rank.alias("r"), *fields)).alias("row"),
+        F.max(F.struct(rank.alias("r"), _digest(cols).alias("d"))).alias("high"),
+        F.min(F.struct((-rank).alias("r"), _digest(cols).alias("d"))).alias("low"))
+    found = found.select("key", "row", F.col("high.d").eqNullSafe(F.col("low.d")).alias("same"))
+    if shared_dir:
+        found.write.parquet(shared_dir)
+        found = df.sparkSession.read.parquet(shared_dir)
+    return Deduplicated(found.where("same").select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(cols)]),
+                        found.where("not same").select(F.col("key").alias(key)))
 
 
 def write_deduplicated(df: DataFrame, out_dir: str, key: str = "PATIENT_ID", order: str = "RECEIVED_AT") -> DataFrame:
     """Write one row per ``key`` to ``out_dir/kept`` and all rows of conflicting keys to ``out_dir/quarantine``."""
-    parts = deduplicate(df, key, order, persist=True)
-    kept = write_with_quarantine(parts.kept, parts.conflicting_rows(df, key), out_dir)
-    parts.release()
-    return kept
+    parts = deduplicate(df, key, order, f"{out_dir.rstrip('/')}/latest")
+    return write_with_quarantine(parts.kept, parts.conflicting_rows(df, key), out_dir)

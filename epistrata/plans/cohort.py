@@ -86,12 +86,6 @@ class CohortParts:
     cohort: DataFrame
     quarantine: DataFrame
     link_stats: DataFrame | None
-    held: tuple = ()
-
-    def release(self) -> None:
-        """Drop the persisted deduplication aggregates once the outputs are written."""
-        for d in self.held:
-            d.release()
 
 
 def _record_json(df: DataFrame, key: str, delivered: str, source: str, reason) -> DataFrame:
@@ -104,15 +98,14 @@ def _record_json(df: DataFrame, key: str, delivered: str, source: str, reason) -
 def stacked_extracts(inputs: CohortInputs, opts: CohortOptions = CohortOptions()):
     """Deduplicated, normalised and stacked extract rows, plus their quarantine parts."""
     kept: dict[str, DataFrame] = {}
-    conflicts, held = [], []
+    conflicts = []
     for source, extract in (("B", inputs.extract_b), ("A", inputs.extract_a)):
         if extract is None:
             continue
         extract = standard_headers(extract, dict(opts.header_spelling))
         if opts.delivered_before:
             extract = extract.where(F.col(opts.delivered_col) < F.lit(opts.delivered_before).cast("timestamp"))
-        found = deduplicate(extract, opts.key, opts.delivered_col, persist=True)
-        held.append(found)
+        found = deduplicate(extract, opts.key, opts.delivered_col, new_scratch_path(extract.sparkSession, "latest-rows"))
         conflicts.append(_record_json(found.conflicting_rows(extract, opts.key), opts.key, opts.delivered_col, source,
                                       "conflicting latest rows"))
         kept[source] = normalise_columns(found.kept)
@@ -126,13 +119,13 @@ def stacked_extracts(inputs: CohortInputs, opts: CohortOptions = CohortOptions()
         stacked = map_conditions(stacked, opts.mapped_conditions)
     else:
         stacked = coalesce_sources(stacked, dict(opts.output_names) or None)
-    return stacked, reduce(DataFrame.unionByName, conflicts), tuple(held)
+    return stacked, reduce(DataFrame.unionByName, conflicts)
 
 
 def build_cohort(spark: SparkSession, inputs: CohortInputs, opts: CohortOptions = CohortOptions(),
                  validate: bool = True) -> CohortParts:
     """Run the cleaning steps; the stacked rows are materialised once in the checkpoint folder."""
-    stacked, quarantine, held = stacked_extracts(inputs, opts)
+    stacked, quarantine = stacked_extracts(inputs, opts)
     bad_index = is_invalid_date(F.col(opts.index_col), opts.date_format)
     bad_end = is_invalid_date(F.col(opts.end_col), opts.date_format)
     invalid = stacked.where(bad_index | bad_end)
@@ -172,7 +165,7 @@ def build_cohort(spark: SparkSession, inputs: CohortInputs, opts: CohortOptions
     stats = None
     if inputs.migrations is not None and inputs.extract_a is not None and inputs.extract_b is not None:
         stats = link_stats(inputs.extract_a, inputs.extract_b, inputs.migrations)
-    return CohortParts(cohort, quarantine, stats, held)
+    return CohortParts(cohort, quarantine, stats)
 
 
 def cohort_columns(cohort: DataFrame) -> list[str]:
@@ -189,5 +182,4 @@ def write_cohort(parts: CohortParts, out_dir: str) -> dict[str, str]:
     if parts.link_stats is not None:
         paths["link_stats"] = f"{out_dir}/link_stats"
         parts.link_stats.coalesce(1).write.mode("overwrite").parquet(paths["link_stats"])
-    parts.release()
     return paths

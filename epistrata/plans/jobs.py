@@ -128,7 +128,7 @@ def _cohort(spark, tables_dir):
 def link_hospital_records(spark, tables_dir):
     """Every deduplicated extract row, those with unusable follow-up dates included, with its hospital record."""
     inputs = CohortInputs.from_tables(spark, tables_dir)
-    stacked, _, _ = stacked_extracts(inputs)
+    stacked, _ = stacked_extracts(inputs)
     return L.link_one_to_one(stacked, inputs.hospital, "PATIENT_ID", "patid").select(
         "PATIENT_ID", "SEX", "SEX_right", "first_admission", "last_discharge", "n_admissions", "total_bed_days", "diag_codes")
 
