@@ -561,5 +561,5 @@ def cohort_merge_stream(spark, tables_dir):
     out = new_scratch_path(spark, "cohort-stream")
     for q in start_cohort_stream(spark, sources, lookups, out):
         q.awaitTermination()
-    cohort = current_cohort(spark, out)
+    cohort = current_cohort(spark, out, lookups.migrations)
     return cohort.select(*cohort_columns(cohort))

@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from epistrata.operators import rates as R
+from epistrata.plans.cohort import CohortInputs, build_cohort
 from epistrata.session import checkpoint_root
+from epistrata.streaming.cohort import current_cohort, start_cohort_stream
 from epistrata.streaming.rates import current_rates, start_incremental_rates
 from epistrata.study import Study
 
@@ -55,3 +57,20 @@ def test_stream_equals_batch_across_restart(spark):
         whole = whole.unionByName(p)
     assert _rows(current_rates(spark, out)) == _rows(R.crude_rates(whole, STUDY, conds))
     assert dt.date(2001, 1, 1) in {r["Date"] for r in current_rates(spark, out).collect()}
+
+
+def test_merged_cohort_equals_the_batch_one_after_a_restart(spark, data_root, tmp_path):
+    tables_dir = f"{data_root}/sf0.001"
+    lookups = CohortInputs.from_tables(spark, tables_dir)
+    extracts = {"A": lookups.extract_a, "B": lookups.extract_b}
+    sources = {label: (f"{tmp_path}/{label}/*", df.schema) for label, df in extracts.items()}
+    for step in range(2):                                       # later deliveries of a patient may come first
+        for label, df in extracts.items():
+            half = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == step)
+            half.coalesce(1).write.parquet(f"{tmp_path}/{label}/part{step}")
+        for query in start_cohort_stream(spark, sources, lookups, f"{tmp_path}/out", max_files_per_trigger=1):
+            query.awaitTermination()
+    batch = build_cohort(spark, lookups)
+    for name, want in (("cohort", batch.cohort), ("quarantine", batch.quarantine)):
+        found = current_cohort(spark, f"{tmp_path}/out", lookups.migrations, name)
+        assert sorted(map(str, found.select(*want.columns).collect())) == sorted(map(str, want.collect())), name
