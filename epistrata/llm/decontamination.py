@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from .texts import blank, small_batches
 
@@ -19,7 +19,7 @@ _SEPARATOR = re.compile(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
 WORD_BYTES = bytes(32 if _SEPARATOR.match(bytes([b])) else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-FOUND = "n_words long, items array<string>, spans array<struct<first: long, last: long>>"
+FOUND = "n_words long, items array<string>, spans array<struct<first: long, last: long>>, rest string"
 AUTOMATON_WORDS = 200_000       # item words in one automaton; more items make more automata
 
 
@@ -154,9 +154,10 @@ def _automata(items: DataFrame, item_id: str, item_text: str, window: int) -> It
 
 
 def find_items(text: Column, items: DataFrame, *, item_id: str = "item_id", item_text: str = "text",
-               window: int = 10) -> Column:
+               window: int = 10, cut_over: int | None = None) -> Column:
     """A struct of ``n_words``, ``items`` (sorted ids, as text, of the items with a window in the
-    text) and ``spans`` (first and last word, merged) for each text.
+    text), ``spans`` (first and last word, merged) and ``rest`` for each text. With ``cut_over``,
+    ``rest`` is the text without its spans of more words than that; otherwise it is null.
 
     A window is ``window`` consecutive words of an item; a shorter item with any word is one
     window. Words are ASCII-lower-cased runs of digits, letters and non-ASCII characters. A
@@ -168,11 +169,11 @@ def find_items(text: Column, items: DataFrame, *, item_id: str = "item_id", item
     small_batches(spark)
     found = F.lit(None).cast(StructType.fromDDL(FOUND))
     for automaton in _automata(items, item_id, item_text, window):
-        found = _scanner(spark.sparkContext.broadcast(automaton))(text, found)
+        found = _scanner(spark.sparkContext.broadcast(automaton), cut_over)(text, found)
     return found
 
 
-def _scanner(shared: Broadcast) -> Callable[[Column, Column], Column]:
+def _scanner(shared: Broadcast, cut_over: int | None) -> Callable[[Column, Column], Column]:
     """The function that adds what one automaton finds to what others have found."""
 
     @F.pandas_udf(FOUND)
@@ -186,9 +187,9 @@ def _scanner(shared: Broadcast) -> Callable[[Column, Column], Column]:
                     spans = merge_spans([(s["first"], s["last"]) for s in old] + spans)
                 if names is not None:
                     new = new.union(names)
-                rows.append((len(words), sorted(n for n in new if n is not None),
-                             [{"first": a, "last": b} for a, b in spans]))
-            yield pd.DataFrame(rows, columns=["n_words", "items", "spans"])
+                rows.append((len(words), sorted(n for n in new if n is not None), [{"first": a, "last": b} for a, b in spans],
+                             None if cut_over is None else without_spans(text, spans, cut_over)))
+            yield pd.DataFrame(rows, columns=["n_words", "items", "spans", "rest"])
 
     return scan.asNondeterministic()  # evaluated once, wherever its fields are used
 
@@ -198,23 +199,19 @@ def span_words(found: Column) -> Column:
     return F.aggregate(found["spans"], F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
 
 
-@F.pandas_udf(StringType())
-def cut_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """The texts without the words of their spans; what is left is joined by line breaks."""
-    out = []
-    for text, own in zip(texts, spans):
-        if own is None or not len(own):
-            out.append(text)
-            continue
-        data = text.encode("utf-8", "replace")
-        places = [m.span() for m in _WORD.finditer(data)]
-        kept, at = [], 0
-        for s in own:
-            kept.append(data[at:places[s["first"]][0]])
-            at = places[s["last"]][1]
-        kept.append(data[at:])
-        out.append("\n".join(k.decode("utf-8").strip() for k in kept if k.strip()))
-    return pd.Series(out, dtype=object)
+def without_spans(text: str | None, spans: list, over: int) -> str | None:
+    """A text without its spans of more than ``over`` words; what is left is joined by line breaks."""
+    spans = [(first, last) for first, last in spans if last - first + 1 > over]
+    if not spans:
+        return text
+    data = text.encode("utf-8", "replace")
+    places = [m.span() for m in _WORD.finditer(data)]
+    kept, at = [], 0
+    for first, last in spans:
+        kept.append(data[at:places[first][0]])
+        at = places[last][1]
+    kept.append(data[at:])
+    return "\n".join(k.decode("utf-8").strip() for k in kept if k.strip())
 
 
 def remove_items(docs: DataFrame, items: DataFrame, *, text_col: str = "text", window: int = 10,
@@ -226,10 +223,6 @@ def remove_items(docs: DataFrame, items: DataFrame, *, text_col: str = "text", w
     their text to the letter. The columns stay as they are, null and empty texts included.
     """
     found = "__found_items"
-    marked = docs.withColumn(found, find_items(docs[text_col], items, window=window))
-    covered = span_words(F.col(found))
-    long_spans = F.filter(F.col(found)["spans"], lambda s: s["last"] - s["first"] + 1 > most_words)
-    return (marked.where(covered <= most_coverage * F.col(found)["n_words"])
-            .withColumn(text_col, F.when(F.size(long_spans) == 0, F.col(text_col))
-                        .otherwise(cut_spans(F.col(text_col), long_spans)))
-            .drop(found))
+    return (docs.withColumn(found, find_items(docs[text_col], items, window=window, cut_over=most_words))
+            .where(span_words(F.col(found)) <= most_coverage * F.col(found)["n_words"])
+            .withColumn(text_col, F.col(found)["rest"]).drop(found))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import blank, hashed_sample, small_batches
+from .texts import blank, hashed_sample, kept_by_worker, small_batches
 from .word_table import WordTable
 
 UNKNOWN = "und"
@@ -35,27 +36,31 @@ def grams(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies, per language, of words (order 0) and of n-grams (order n)."""
+    """Log frequencies, per language, of words (order 0) and of n-grams (order n): a row for each."""
 
     languages: list[str]
-    scores: dict[int, dict[str, np.ndarray]]
+    rows: dict[int, dict[str, int]]
+    logs: dict[int, np.ndarray]
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Per word and language: the word's log frequency or, for an unseen word, the mean log
         frequency of its longest n-grams that are known; zeros when not one letter is."""
         out = np.zeros((len(words), len(self.languages)), dtype=np.float32)
-        known = self.scores[0]
-        for i, word in enumerate(words):
-            found = known.get(word)
-            if found is None:
-                for n in range(LONGEST_GRAM, 0, -1):
-                    table = self.scores[n]
-                    hits = [table[g] for g in grams(word, n) if g in table]
-                    if hits:
-                        found = sum(hits) / len(hits)
-                        break
-            if found is not None:
-                out[i] = found
+        left = range(len(words))
+        for n in (0, *range(LONGEST_GRAM, 0, -1)):
+            table, found, sizes, owners, unseen = self.rows[n], [], [], [], []
+            for i in left:
+                hits = [table[g] for g in (grams(words[i], n) if n else (words[i],)) if g in table]
+                if hits:
+                    found += hits
+                    sizes.append(len(hits))
+                    owners.append(i)
+                else:
+                    unseen.append(i)
+            if owners:
+                starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+                out[owners] = np.add.reduceat(self.logs[n][found], starts, axis=0) / np.array(sizes)[:, None]
+            left = unseen
         return out
 
 
@@ -97,7 +102,8 @@ def fit_languages(labelled: DataFrame, *, text_col: str = "text", lang_col: str
               .collect())
     languages = sorted({r["lang"] for r in totals})
     place = {lang: i for i, lang in enumerate(languages)}
-    scores: dict[int, dict[str, np.ndarray]] = {}
+    rows_of: dict[int, dict[str, int]] = {}
+    logs: dict[int, np.ndarray] = {}
     for n in range(LONGEST_GRAM + 1):
         all_n = np.zeros(len(languages))
         for r in totals:
@@ -109,10 +115,10 @@ def fit_languages(labelled: DataFrame, *, text_col: str = "text", lang_col: str
         for i, entries in enumerate(by):
             for e in entries:
                 counts[i, place[e["lang"]]] = e["n"]
-        logs = np.log((counts + SMOOTHING) / (all_n + SMOOTHING * (len(names) + 1))).astype(np.float32)
-        scores[n] = dict(zip(names, logs))
+        logs[n] = np.log((counts + SMOOTHING) / (all_n + SMOOTHING * (len(names) + 1))).astype(np.float32)
+        rows_of[n] = dict(zip(names, range(len(names))))
     counted.unpersist()
-    return LanguageModel(languages, scores)
+    return LanguageModel(languages, rows_of, logs)
 
 
 def predict_language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
@@ -124,7 +130,7 @@ def predict_language(spark: SparkSession, text: Column, model: LanguageModel) ->
     nothing was learned; ties go to the language first in the alphabet.
     """
     small_batches(spark)
-    shared = spark.sparkContext.broadcast(model)
+    shared, key = spark.sparkContext.broadcast(model), f"languages {uuid.uuid4()}"
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -136,7 +142,7 @@ def predict_language(spark: SparkSession, text: Column, model: LanguageModel) ->
             odds = np.exp(logs - logs.max(axis=1, keepdims=True))
             return np.hstack([logs, odds / odds.sum(axis=1, keepdims=True)])
 
-        table = WordTable(2 * k, vectors) if k else None
+        table = kept_by_worker(key, lambda: WordTable(2 * k, vectors))
         for texts in batches:
             words = [letter_words(t) for t in texts]
             out = []

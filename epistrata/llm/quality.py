@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import blank, hashed_sample, small_batches
+from .texts import blank, hashed_sample, kept_by_worker, small_batches
 from .word_table import WordTable
 
 WIDTH = 64
@@ -92,7 +93,7 @@ class Pooler:
 
     def __init__(self, word_vectors: dict[str, np.ndarray]):
         self.word_vectors = word_vectors
-        self.table = WordTable(WIDTH, self._vectors, keep=150_000)
+        self.table = WordTable(WIDTH, self._vectors, keep=60_000)
 
     def _vectors(self, words: list[str]) -> np.ndarray:
         out = index_vectors(words)
@@ -202,11 +203,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", t
 def score_quality(spark: SparkSession, text: Column, model: QualityModel) -> Column:
     """The calibrated probability, 0 to 1, that a whole text is good; null texts count as empty."""
     small_batches(spark)
-    shared = spark.sparkContext.broadcast(model)
+    shared, key = spark.sparkContext.broadcast(model), f"quality {uuid.uuid4()}"
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pooler = Pooler(shared.value.word_vectors)
+        pooler = kept_by_worker(key, lambda: Pooler(shared.value.word_vectors))
         for texts in batches:
             yield pd.Series(shared.value.probabilities(pooler.features(list(texts))))
 

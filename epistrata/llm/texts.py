@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,19 @@ def hashed_sample(df: DataFrame, key: str, at_most: int, seed: int) -> DataFrame
         return df
     share = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return df.where(share < at_most / n)
+
+
+_kept: dict = {}
+
+
+def kept_by_worker(key: str, build: Callable):
+    """What a Python worker keeps from task to task: one thing, replaced when another is asked for.
+
+    Tasks of one stage so share their tables, and stages that follow each other in the same
+    workers do not add up in memory.
+    """
+    if key not in _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+        _kept[key] = build()
+    return _kept[key]

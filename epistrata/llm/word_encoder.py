@@ -8,6 +8,8 @@ import unicodedata
 
 import numpy as np
 
+from .texts import kept_by_worker
+
 
 class WordEncoder:
     """Texts to token ids (unsigned 32-bit, little-endian), equal to ``Tokenizer.encode``.
@@ -89,16 +91,9 @@ class WordEncoder:
         return out
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
 def worker_encoder(tokenizer_json: str) -> WordEncoder:
     """This Python worker's encoder, kept between tasks."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(tokenizer_json)
-    return _encoders[key]
+    return kept_by_worker(f"encoder {hash(tokenizer_json)}", lambda: WordEncoder(tokenizer_json))
 
 
 def read_tokenizer(path: str) -> str:
