@@ -10,14 +10,17 @@ import numpy as np
 
 from .texts import kept_by_worker
 
+# str.split() takes these for white space; tokenizers give them ids.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
 
 class WordEncoder:
     """Texts to token ids (unsigned 32-bit, little-endian), equal to ``Tokenizer.encode``.
 
     A tokenizer that lower-cases, drops white space and ends each word's last token with
     a mark gives a text the ids of its words in turn, so ids are remembered by word.
-    Texts for which that may not hold (special tokens, unusual Unicode forms) and
-    tokenizers of another kind go to ``Tokenizer.encode`` whole.
+    Texts for which that may not hold (special tokens, information separators, unusual
+    Unicode forms) and tokenizers of another kind go to ``Tokenizer.encode`` whole.
     """
 
     WORDS_KEPT = 700_000
@@ -41,6 +44,7 @@ class WordEncoder:
 
     def _plain(self, text: str, lowered: str) -> bool:
         return (self.by_word and "<|" not in text and "Σ" not in text and "\0" not in text
+                and not any(c in text for c in SEPARATORS)
                 and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lowered))
 
     def _learn_letters(self, words: list[str]) -> None:

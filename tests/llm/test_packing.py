@@ -23,7 +23,8 @@ def tokenizer_path():
 
 def test_word_encoder_equals_the_tokenizer(tokenizer_path):
     texts = [t for t in odd_texts() if t] + ["It's O'Neil's 2nd try...", "a.,b ,. c", "x<|endoftext|>y", "<|ENDOFTEXT|>",
-                                             "T̈est ΣΑΣ İx", "foo&&& ''s 've", "éa", "zero​width  nbsp"]
+                                             "T̈est ΣΑΣ İx", "foo&&& ''s 've", "éa", "zero​width  nbsp",
+                                             *(f"one{c}two {c} three" for c in "\x1c\x1d\x1e\x1f")]
     encoder, plain = WordEncoder(read_tokenizer(tokenizer_path)), Tokenizer.from_file(tokenizer_path)
     for _ in range(2):                                          # the second time, words are remembered
         for text, ids in zip(texts, encoder.encode(texts)):
