@@ -59,3 +59,27 @@ def test_licences_of_files_and_folders(spark):
     nothing = spark.createDataFrame([(1, "a/b", "text")], "doc_id long, path string, text string")
     assert [tuple(r) for r in scan_licences(nothing).collect()] == [(1, "a/b", None, None, None, None)]
     assert scan_licences(nothing.limit(0)).count() == 0
+
+
+def test_licences_by_headers_and_bodies(spark):
+    """Standard texts without a line that names the licence, in comments and with lines broken anywhere."""
+    mit = ("Copyright (c) 2020 A. Nyone\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this "
+           "software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including "
+           "without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the "
+           "Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n")
+    gpl = ("# This file is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+           "License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later "
+           "version.\nimport os\n")
+    isc = ("/* Permission to use, copy, modify, and distribute this software for any\n * purpose with or without fee is hereby granted, "
+           "provided that the above\n * copyright notice and this permission notice appear in all copies.\n *\n * THE SOFTWARE IS PROVIDED "
+           "\"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES\n * WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF\n * "
+           "MERCHANTABILITY AND FITNESS. */\nint main() {}\n")
+    title = ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc. "
+             "<https://fsf.org/>\n Everyone is permitted to copy and distribute verbatim copies\n of this license document, but changing "
+             "it is not allowed.\n")
+    rows = [("a/LICENSE", mit), ("a/b/c/x.py", "print()"), ("a/2.py", gpl.format(2)), ("a/3.py", gpl.format(3)), ("a/i.c", isc),
+            ("l/COPYING", title), ("l/m/y", None), ("z", "Permission is hereby granted to enter the garden on Sundays.")]
+    files = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, path string, text string")
+    found = {r["path"]: r["licence"] for r in scan_licences(files).collect()}
+    assert found == {"a/LICENSE": "MIT", "a/b/c/x.py": "MIT", "a/2.py": "GPL-2.0", "a/3.py": "GPL-3.0", "a/i.c": "ISC",
+                     "l/COPYING": "LGPL-3.0", "l/m/y": "LGPL-3.0", "z": None}
