@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import blank, hashed_sample, kept_by_worker, small_batches
+from .texts import blank, even_sample, kept_by_worker, small_batches
 from .word_table import WordTable
 
 UNKNOWN = "und"
@@ -68,13 +68,15 @@ def fit_languages(labelled: DataFrame, *, text_col: str = "text", lang_col: str
                   max_entries: int = 60_000) -> LanguageModel:
     """Learn from at most about ``max_documents`` labelled texts, chosen by a hash of the text.
 
-    Rows without text or language are left out. For the words and for each n-gram length, the
-    ``max_entries`` most frequent are kept: this bounds the model that is sent to every worker.
+    Every language has an even share of them, or all its texts if they are fewer. Rows without
+    text or language are left out. For the words and for each n-gram length, ``max_entries`` are
+    kept, which bounds the model that is sent to every worker: first the most frequent of each
+    language, an even share for each, then the most frequent of all.
     """
     spark = labelled.sparkSession
     small_batches(spark)
     rows = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].cast("string").alias("lang"))
-    rows = hashed_sample(rows.where("lang is not null and text is not null"), "text", max_documents, seed=4)
+    rows = even_sample(rows.where("lang is not null and text is not null"), "text", "lang", max_documents, seed=4)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = {}
@@ -98,18 +100,25 @@ def fit_languages(labelled: DataFrame, *, text_col: str = "text", lang_col: str
                .groupBy("size", "gram", "lang").agg(F.sum("n").alias("n"))
                .groupBy("size", "gram").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
                .where("total > 1").persist())
-    totals = (counted.select("size", F.explode("by").alias("x")).groupBy("size", "x.lang").agg(F.sum("x.n").alias("n"))
-              .collect())
-    languages = sorted({r["lang"] for r in totals})
+    # How many entries of each language occur how often: few rows, as the sample is bounded.
+    often = sorted(counted.select("size", F.explode("by").alias("x")).groupBy("size", "x.lang", "x.n")
+                   .agg(F.count("*").alias("entries")).collect(), key=lambda r: -r["n"])
+    languages = sorted({r["lang"] for r in often})
     place = {lang: i for i, lang in enumerate(languages)}
     rows_of: dict[int, dict[str, int]] = {}
     logs: dict[int, np.ndarray] = {}
     for n in range(LONGEST_GRAM + 1):
-        all_n = np.zeros(len(languages))
-        for r in totals:
+        all_n, entries_so_far, least = np.zeros(len(languages)), Counter(), {}
+        for r in often:
             if r["size"] == n:
-                all_n[place[r["lang"]]] = r["n"]
-        found = counted.where(F.col("size") == n).orderBy(F.desc("total"), "gram").limit(max_entries).toArrow()
+                all_n[place[r["lang"]]] += r["n"] * r["entries"]
+                entries_so_far[r["lang"]] += r["entries"]
+                if entries_so_far[r["lang"]] <= max_entries // len(languages):
+                    least[r["lang"]] = r["n"]
+        bounds = F.create_map(*(F.lit(x) for pair in least.items() for x in pair)) if least else None
+        own = F.exists("by", lambda e: F.coalesce(e["n"] >= bounds[e["lang"]], F.lit(False))) if least else F.lit(False)
+        found = (counted.where(F.col("size") == n).orderBy(own.desc(), F.desc("total"), "gram").limit(max_entries)
+                 .toArrow())
         names, by = found.column("gram").to_pylist(), found.column("by").to_pylist()
         counts = np.zeros((len(names), len(languages)))
         for i, entries in enumerate(by):

@@ -55,6 +55,25 @@ def hashed_sample(df: DataFrame, key: str, at_most: int, seed: int) -> DataFrame
     return df.where(share < at_most / n)
 
 
+def even_sample(df: DataFrame, key: str, group: str, at_most: int, seed: int) -> DataFrame:
+    """About ``at_most`` rows by a hash of ``key``, as evenly from the groups as their sizes allow.
+
+    A group with no more than its share is taken whole, and what it leaves goes to the larger
+    ones. All rows when the table has no more. There must be few groups, none of them null.
+    """
+    sizes = sorted((r["count"], r[group]) for r in df.groupBy(group).count().collect())
+    if sum(n for n, _ in sizes) <= at_most:
+        return df
+    shares, left = [], at_most
+    for i, (n, name) in enumerate(sizes):
+        taken = min(n, left / (len(sizes) - i))
+        shares.append((name, taken / n))
+        left -= taken
+    wanted = df.sparkSession.createDataFrame(shares, f"`{group}` string, __share double")
+    place = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return df.join(F.broadcast(wanted), group).where(place < F.col("__share")).select(*df.columns)
+
+
 _kept: dict = {}
 
 

@@ -26,6 +26,17 @@ def test_languages_of_held_out_texts_and_unseen_words(spark):
     assert [r[0]["lang"] for r in unseen.orderBy("id").select(language.predict_language(spark, F.col("text"), model)).collect()][:2] == ["aa", "oo"]
 
 
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    rng = random.Random(7)
+    rows = [(sentence(rng, 20, "aa"), "aa") for _ in range(3000)] + [(sentence(rng, 20, "oo"), "oo") for _ in range(6)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit_languages(docs, max_documents=60, max_entries=40)
+    assert model.languages == ["aa", "oo"]
+    assert sum(word.endswith("o") for word in model.rows[0]) >= 10
+    found = docs.select("lang", language.predict_language(spark, docs["text"], model)["lang"].alias("found"))
+    assert found.where("lang <> found").count() == 0
+
+
 def test_language_of_odd_texts(spark):
     docs = spark.createDataFrame([(i, t, "aa") for i, t in enumerate(odd_texts())], "doc_id int, text string, lang string")
     model = language.fit_languages(docs)
