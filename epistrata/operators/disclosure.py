@@ -1,6 +1,6 @@
 """Disclosure control: blank small counts and every figure built on them.
 
-Suppression is primary only: a blanked cell may still be recoverable from totals.
+Small counts alone are blanked here; ``protection`` sees to it that totals don't give them away.
 """
 
 from __future__ import annotations

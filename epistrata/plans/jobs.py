@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.stats import poisson_limit_columns
-from ..operators import charts, compare, describe, disclosure, quality, ratios, standardise
+from ..operators import charts, compare, describe, disclosure, protection, quality, ratios, standardise
 from ..operators import columns as C
 from ..operators import linkage as L
 from ..operators import rates as R
@@ -398,6 +398,17 @@ def publish_rates(spark, tables_dir):
     return study_run(spark, tables_dir).publish()
 
 
+def disclosure_audit(spark, tables_dir):
+    """The range in which a reader of the published crude tables can place each blanked count."""
+    run = study_run(spark, tables_dir)
+    return protection.disclosure_audit(run.suppressed_crude(), run.study.breakdowns, run.study.threshold)
+
+
+def protected_crude_rates(spark, tables_dir):
+    """Publishable crude rates whose blanked counts can't be worked out from their totals either."""
+    return study_run(spark, tables_dir).protect()
+
+
 # --- Table 1 and the report ------------------------------------------------------------
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import compare, describe, disclosure, standardise
+from ..operators import compare, describe, disclosure, protection, standardise
 from ..operators import rates as R
 from ..operators.charts import error_bars, trend_series
 from ..session import file_stamps, new_scratch_path
@@ -168,6 +168,21 @@ class StudyRun:
         self._once("publish", build)
         return self.table("Publish/crude")
 
+    def suppressed_crude(self) -> DataFrame:
+        """Crude rates with small counts blanked, and the ``Levels`` of each subgroup."""
+        return disclosure.suppress_crude(self.crude().select(*R.CRUDE_COLUMNS, "Levels"), self.study.threshold)
+
+    def protect(self) -> DataFrame:
+        """Crude rates in which no blanked count can be worked out from the totals."""
+        def build():
+            found = protection.protect_crude(self.suppressed_crude(), self.study.breakdowns)
+            written = write_table(found.drop("Levels"), self.path("Protected/crude"))
+            for m, name in ((R.INCIDENCE, "inc_crude"), (R.PREVALENCE, "prev_crude")):
+                write_table(R.measure_table(written, m), self.path(f"Protected/{name}"))
+            return True
+        self._once("protect", build)
+        return self.table("Protected/crude")
+
     # --- stage 6: report -----------------------------------------------------------
 
     def masked_cohort(self) -> DataFrame:
