@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_scratch_path
 from ..sources.tables import read_table
-from . import class_model, decontamination, language, near_duplicates, near_vectors, packing, quality, token_files, warc
+from . import (class_model, decontamination, language, main_text, near_duplicates, near_vectors, packing, quality,
+               token_files, warc)
 from .components import written
 from .texts import fold
 
@@ -85,3 +86,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding's links: other embeddings with a cosine of at least 0.9."""
     return near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_text(read_table(spark, tables_dir, "pages"))
