@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_scratch_path
 from ..sources.tables import read_table
-from . import (class_model, decontamination, language, main_text, near_duplicates, near_vectors, packing, quality,
-               token_files, warc)
+from . import (class_model, decontamination, hard_negatives, language, main_text, near_duplicates, near_vectors, packing,
+               quality, token_files, warc)
 from .components import written
 from .texts import fold
 
@@ -91,3 +91,10 @@ def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def hard_negative_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every 50th embedding, with every 7th moved to the next of the ten labels."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0, label_col=label)
