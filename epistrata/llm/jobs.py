@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..session import new_scratch_path
 from ..sources.tables import read_table
 from . import (class_model, decontamination, hard_negatives, language, main_text, near_duplicates, near_vectors, packing,
-               quality, token_files, warc)
+               phrases, quality, token_files, warc)
 from .components import written
 from .texts import fold
 
@@ -98,3 +98,8 @@ def hard_negative_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0, label_col=label)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language of the documents."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
