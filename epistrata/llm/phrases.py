@@ -15,15 +15,17 @@ from .texts import small_batches
 
 SAMPLED = 8                     # one in so many texts proposes phrases
 CHUNK = 4 << 20                 # bytes of text that are counted in one go
-FILTER_BITS = 1 << 26           # bits of a filter; more phrases than that make it let more through, not grow
+FILTER_BITS = 1 << 27           # bits of a filter; more phrases than that make it let more through, not grow
 BITMAP = 1 << 15                # bits of Spark's bitmaps
+SHARES = 64                     # parts in which the phrases of a language are ranked first
 
 # A-Z to a-z; what ends a piece to a line feed; tabs to spaces.
 _CODES = bytes(10 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
-SCHEMA = "lang string, length int, key long, phrase string, fresh boolean, n long"
+NAMED = "lang string, length int, key long, phrase string, fresh boolean, n long"
+KEYS = "key long, n long"
 
 
 class Chunk:
@@ -54,23 +56,24 @@ class Chunk:
             self.keys[m] = mix(self.keys[m - 1][:n]) + self.keys[1][m - 1:]
             self.whole[m] = piece[:n] == piece[m - 1:]
 
-    def supported(self, filters: dict[int, np.ndarray], m: int) -> np.ndarray:
+    def supported(self, bits: np.ndarray, m: int) -> np.ndarray:
         """Phrases of ``m`` words both of whose parts of one word less pass the filter."""
-        known = passes(filters[m - 1], self.keys[m - 1]) & self.whole[m - 1]
+        known = passes(bits, self.keys[m - 1]) & self.whole[m - 1]
         return known[:-1] & known[1:] & self.whole[m] if len(known) > 1 else np.zeros(len(self.keys[m]), bool)
 
-    def counted(self, m: int, chosen: np.ndarray, named: bool, fresh: bool = False) -> pa.RecordBatch:
-        """How often each of the ``chosen`` phrases of ``m`` words occurs, by key and, if ``named``, with its text."""
+    def by_key(self, chosen: dict[int, np.ndarray]) -> pa.RecordBatch:
+        """How often each of the ``chosen`` phrases of each length occurs."""
+        found = [np.unique(self.keys[m][at], return_counts=True) for m, at in chosen.items()]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([k for k, _ in found]).view(np.int64)),
+                                           pa.array(np.concatenate([n for _, n in found]).astype(np.int64))], names=["key", "n"])
+
+    def named(self, m: int, chosen: np.ndarray, fresh: bool) -> pa.RecordBatch:
+        """The text of each of the ``chosen`` phrases of ``m`` words, and how often it occurs."""
         at = np.flatnonzero(chosen)
         keys, first, n = np.unique(self.keys[m][at], return_index=True, return_counts=True)
-        text = pa.nulls(len(keys), pa.string())
-        if named:
-            begin, end = self.start[at[first]], self.end[at[first] + m - 1]
-            text = pa.array([self.text[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())
-            if m > 1:
-                text = pa.array([b" ".join(p.split()) if b"  " in p else p for p in text.to_pylist()], pa.binary())
-            text = text.cast(pa.string())
-        return _rows(self.lang, m, keys.view(np.int64), text, fresh, n)
+        spans = zip(self.start[at[first]].tolist(), self.end[at[first] + m - 1].tolist())
+        text = [b" ".join(p.split()) if b"  " in p else p for p in (self.text[a:b] for a, b in spans)]
+        return _rows(self.lang, m, keys.view(np.int64), pa.array(text, pa.binary()).cast(pa.string()), fresh, n)
 
 
 def _rows(lang: str, m: int, keys: np.ndarray, text: pa.Array, fresh: bool, n: np.ndarray) -> pa.RecordBatch:
@@ -110,21 +113,21 @@ def _cut(held: dict[str, list[bytes]], longest: int) -> Iterator[Chunk]:
             at = end
 
 
-def _counts(docs: DataFrame, work: Callable[[Chunk], Iterator[pa.RecordBatch]], longest: int, least: int, label: str) -> DataFrame:
-    """What ``work`` counts in all texts, where it comes to at least ``least``; totals (length 0) always."""
-    found = docs.mapInArrow(lambda batches: (rows for chunk in _chunks(batches, longest) for rows in work(chunk)), SCHEMA)
-    total = found.groupBy("lang", "length", "key", "phrase", "fresh").agg(F.sum("n").alias("n"))
-    return written(total.where((F.col("n") >= least) | (F.col("length") == 0)), label)
+def _counts(docs: DataFrame, work: Callable[[Chunk], Iterator[pa.RecordBatch]], schema: str, longest: int, least: int,
+            label: str) -> DataFrame:
+    """What ``work`` counts in all texts, where it comes to at least ``least``."""
+    found = docs.mapInArrow(lambda batches: (rows for chunk in _chunks(batches, longest) for rows in work(chunk)), schema)
+    total = found.groupBy(*found.columns[:-1]).agg(F.sum("n").alias("n"))
+    return written(total.where((F.col("n") >= least) | (F.col("length") == 0) if schema == NAMED else F.col("n") >= least), label)
 
 
-def _filters(spark: SparkSession, counts: DataFrame, lengths: range) -> dict[int, np.ndarray]:
-    """For each length, the bits of the keys of its phrases: ``FILTER_BITS``, however many there are."""
-    bits = {m: np.zeros(FILTER_BITS // 8, np.uint8) for m in lengths}
+def _filter(counts: DataFrame) -> np.ndarray:
+    """Bits at the places of the keys of ``counts``: ``FILTER_BITS``, however many keys there are."""
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
     place = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
-    found = (counts.where(F.col("length").isin(list(lengths))).groupBy("length", F.floor(place / BITMAP).alias("part"))
-             .agg(F.bitmap_construct_agg(place % BITMAP).alias("bits")))
-    for row in found.select("length", "part", "bits").toLocalIterator():
-        bits[row["length"]][row["part"] * (BITMAP // 8):][:BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
+    found = counts.groupBy(F.floor(place / BITMAP).alias("part")).agg(F.bitmap_construct_agg(place % BITMAP).alias("bits"))
+    for row in found.toLocalIterator():
+        bits[row["part"] * (BITMAP // 8):][:BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
     return bits
 
 
@@ -134,50 +137,43 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> DataFra
     Rows with length 0 give the number of words. A sample of the texts proposes phrases. The first
     pass over all texts counts those and their negative border, the phrases that weren't proposed
     though all their parts were. Where one of the border is frequent, phrases that hold it may be,
-    too; further passes count these until none is new. Phrases are sorted out by 64-bit keys, which
-    can only let more through, and counted as text.
+    too; further passes count these until none is new. The first pass counts 64-bit keys, which can
+    only let more through; the second counts what that leaves as text.
     """
-    spark, shorter = docs.sparkSession, range(1, max_words)
-    share = docs.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
+    spark, lengths = docs.sparkSession, range(2, max_words + 1)
 
     def propose(chunk: Chunk) -> Iterator[pa.RecordBatch]:
-        return (chunk.counted(m, chunk.whole[m], named=False) for m in shorter)
+        yield chunk.by_key({m: chunk.whole[m] for m in range(1, max_words)})
 
-    proposed = _counts(share, propose, max_words, max(1, min_count // SAMPLED), "proposed-phrases")
-    passed = [spark.sparkContext.broadcast(_filters(spark, proposed, shorter))]
+    share = docs.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
+    proposed = _counts(share, propose, KEYS, max_words, max(1, min_count // SAMPLED), "proposed-phrases")
+    passed = [spark.sparkContext.broadcast(_filter(proposed))]
 
     def first_pass(chunk: Chunk) -> Iterator[pa.RecordBatch]:
-        yield _rows(chunk.lang, 0, np.zeros(1, np.int64), pa.nulls(1, pa.string()), False, np.array([len(chunk.start)]))
-        yield chunk.counted(1, chunk.whole[1], named=True)
-        for m in range(2, max_words + 1):
-            yield chunk.counted(m, chunk.supported(passed[0].value, m), named=False)
-
-    counts = _counts(docs, first_pass, max_words, min_count, "phrase-keys")
-    passed.append(spark.sparkContext.broadcast(_filters(spark, counts, range(1, max_words + 1))))
-    found = [counts.where("length < 2")]
+        yield chunk.by_key({1: chunk.whole[1], **{m: chunk.supported(passed[0].value, m) for m in lengths}})
+
+    passed.append(spark.sparkContext.broadcast(_filter(_counts(docs, first_pass, KEYS, max_words, min_count, "phrase-keys"))))
+    found: DataFrame | None = None
     while True:
         filters = list(passed)
 
         def expand(chunk: Chunk, filters=filters) -> Iterator[pa.RecordBatch]:
-            for m in range(2, max_words + 1):
+            if len(filters) == 2:
+                yield _rows(chunk.lang, 0, np.zeros(1, np.int64), pa.nulls(1, pa.string()), False, np.array([len(chunk.start)]))
+                yield chunk.named(1, passes(filters[1].value, chunk.keys[1]), fresh=False)
+            for m in lengths:
                 before = chunk.supported(filters[0].value, m)
-                if len(filters) == 2:                           # those the first pass found, now as text
-                    yield chunk.counted(m, before & passes(filters[1].value[m], chunk.keys[m]), named=True)
+                if len(filters) == 2:                           # what the first pass found
+                    yield chunk.named(m, before & passes(filters[1].value, chunk.keys[m]), fresh=False)
                 for earlier in filters[1:-1]:
                     before |= chunk.supported(earlier.value, m)
-                yield chunk.counted(m, chunk.supported(filters[-1].value, m) & ~before, named=True, fresh=True)
+                yield chunk.named(m, chunk.supported(filters[-1].value, m) & ~before, fresh=True)
 
-        found.append(_counts(docs, expand, max_words, min_count, "phrases"))
-        if found[-1].where(F.col("fresh") & (F.col("length") < max_words)).isEmpty():
-            break
-        known = found[0]
-        for more in found[1:]:
-            known = known.union(more)
-        passed.append(spark.sparkContext.broadcast(_filters(spark, known, shorter)))
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
-    return every.select("lang", "length", "phrase", "n")
+        more = _counts(docs, expand, NAMED, max_words, min_count, "phrases")
+        found = found.union(more) if found else more
+        if more.where(F.col("fresh") & (F.col("length") < max_words)).isEmpty():
+            return found.select("lang", "length", "phrase", "n")
+        passed.append(spark.sparkContext.broadcast(_filter(found)))
 
 
 def collocations(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", max_words: int = 3, min_count: int = 10,
@@ -215,8 +211,10 @@ def collocations(docs: DataFrame, *, text_col: str = "text", lang_col: str = "la
               .withColumns({c: F.col(c).cast("decimal(15,0)") for c in ("a", "l", "r")})
               .withColumn("score", F.expr("(1000000 * (a * a)) div (l * r)")))
     lowest = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r")).alias("cut")).select("lang", "phrase", "cut.*")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    first = lowest.withColumn("rank", place).where(F.col("rank") <= top)
+    first = lowest.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    for keys in (["lang", "share"], ["lang"]):                  # so that no task ranks all phrases of a language
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        first = first.withColumn("rank", place).where(F.col("rank") <= top)
     words = F.broadcast(counts.where("length = 0").select("lang", "n"))             # a row per language
     return first.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase",
                                             *(F.col(c).cast("long").alias(c) for c in ("a", "l", "r", "n", "score")))
