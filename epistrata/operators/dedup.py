@@ -38,26 +38,34 @@ def _digest(columns: list[str]) -> Column:
     return F.struct(*(F.xxhash64(F.lit(seed), nulls, *cols) for seed in (1, 2)))
 
 
-def deduplicate(df: DataFrame, key: str = "PATIENT_ID", order: str = "RECEIVED_AT",
-                shared_dir: str | None = None) -> Deduplicated:
-    """Reduce ``df`` to one row per ``key`` (see the module docstring).
+def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
+    """``key``, one of its latest rows, and the greatest and least digest of those.
 
-    With ``shared_dir`` the aggregate is written there once, so that the kept rows and the
-    quarantine share it and a lost executor does not repeat it.
+    ``row`` holds the values as fields ``c0``, ``c1`` and so on; ``high`` and ``low`` hold a digest
+    ``d`` after the delivery time, so that greatest and least can be taken over several results, too.
     """
     cols = df.columns
     rank = F.unix_micros(F.col(quote(order))) if dict(df.dtypes)[order].startswith("timestamp") \
         else F.col(quote(order))
     fields = [F.col(quote(c)).alias(f"c{i}") for i, c in enumerate(cols)]
-    found = df.groupBy(F.col(quote(key)).alias("key")).agg(
+    return df.groupBy(F.col(quote(key)).alias("key")).agg(
         F.max(F.struct(rank.alias("r"), *fields)).alias("row"),
         F.max(F.struct(rank.alias("r"), _digest(cols).alias("d"))).alias("high"),
         F.min(F.struct((-rank).alias("r"), _digest(cols).alias("d"))).alias("low"))
-    found = found.select("key", "row", F.col("high.d").eqNullSafe(F.col("low.d")).alias("same"))
+
+
+def deduplicate(df: DataFrame, key: str = "PATIENT_ID", order: str = "RECEIVED_AT",
+                shared_dir: str | None = None) -> Deduplicated:
+    """Reduce ``df`` to one row per ``key`` (see the module docstring).
+
+    With ``shared_dir`` the aggregate is written there once, so that the kept rows and the
+    quarantine share it and a lost executor does not repeat it.
+    """
+    found = latest_rows(df, key, order).select("key", "row", F.col("high.d").eqNullSafe(F.col("low.d")).alias("same"))
     if shared_dir:
         found.write.parquet(shared_dir)
         found = df.sparkSession.read.parquet(shared_dir)
-    return Deduplicated(found.where("same").select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(cols)]),
+    return Deduplicated(found.where("same").select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(df.columns)]),
                         found.where("not same").select(F.col("key").alias(key)))
 
 

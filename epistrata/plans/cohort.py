@@ -88,7 +88,8 @@ class CohortParts:
     link_stats: DataFrame | None
 
 
-def _record_json(df: DataFrame, key: str, delivered: str, source: str, reason) -> DataFrame:
+def record_json(df: DataFrame, key: str, delivered: str, source: str, reason) -> DataFrame:
+    """Rows held back, each as JSON, in the layout of the quarantine."""
     return df.select(F.lit(source).alias("SOURCE"),
                      reason.alias("reason") if not isinstance(reason, str) else F.lit(reason).alias("reason"),
                      F.col(quote(key)).alias("PATIENT_ID"), F.col(quote(delivered)).alias("RECEIVED_AT"),
@@ -106,7 +107,7 @@ def stacked_extracts(inputs: CohortInputs, opts: CohortOptions = CohortOptions()
         if opts.delivered_before:
             extract = extract.where(F.col(opts.delivered_col) < F.lit(opts.delivered_before).cast("timestamp"))
         found = deduplicate(extract, opts.key, opts.delivered_col, new_scratch_path(extract.sparkSession, "latest-rows"))
-        conflicts.append(_record_json(found.conflicting_rows(extract, opts.key), opts.key, opts.delivered_col, source,
+        conflicts.append(record_json(found.conflicting_rows(extract, opts.key), opts.key, opts.delivered_col, source,
                                       "conflicting latest rows"))
         kept[source] = normalise_columns(found.kept)
     if not kept:

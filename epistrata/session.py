@@ -92,6 +92,11 @@ def file_stamps(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], .
     return tuple(sorted(found))
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a table was written to its end."""
+    return "_SUCCESS" in {path.rsplit("/", 1)[-1] for path, _, _ in _files_of(spark, folder)}
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Say that all tables of a version folder are written."""
     spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{folder}/complete")
@@ -100,7 +105,7 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 def newest_complete(spark: SparkSession, versions: str) -> str:
     """The newest version folder that was marked complete; a stop while writing leaves the one before."""
     for name in reversed(list_subdirs(spark, versions)):
-        if "_SUCCESS" in {path.rsplit("/", 1)[-1] for path, _, _ in _files_of(spark, f"{versions}/{name}/complete")}:
+        if is_written(spark, f"{versions}/{name}/complete"):
             return f"{versions}/{name}"
     raise FileNotFoundError(f"no complete version under {versions}")
 

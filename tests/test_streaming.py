@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from epistrata.operators import rates as R
 from epistrata.plans.cohort import CohortInputs, build_cohort
 from epistrata.session import checkpoint_root
+from epistrata.session import list_subdirs
+from epistrata.streaming import cohort as stream
 from epistrata.streaming.cohort import current_cohort, start_cohort_stream
 from epistrata.streaming.rates import current_rates, start_incremental_rates
 from epistrata.study import Study
@@ -74,3 +76,28 @@ def test_merged_cohort_equals_the_batch_one_after_a_restart(spark, data_root, tm
     for name, want in (("cohort", batch.cohort), ("quarantine", batch.quarantine)):
         found = current_cohort(spark, f"{tmp_path}/out", lookups.migrations, name)
         assert sorted(map(str, found.select(*want.columns).collect())) == sorted(map(str, want.collect())), name
+
+
+def test_work_of_a_batch_follows_the_batch_and_changes_are_compacted(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream, "FAN_IN", 2)
+    lookups = CohortInputs.from_tables(spark, f"{data_root}/odd")
+    part = F.pmod(F.xxhash64(*lookups.extract_b.columns), F.lit(5))
+    for n in range(5):
+        lookups.extract_b.where(part == n).coalesce(1).write.parquet(f"{tmp_path}/B/part{n}")
+    sources = {"A": (f"{tmp_path}/A*", lookups.extract_a.schema), "B": (f"{tmp_path}/B/*", lookups.extract_b.schema)}
+    (tmp_path / "A").mkdir()
+    for query in start_cohort_stream(spark, sources, lookups, f"{tmp_path}/out", max_files_per_trigger=1):
+        query.awaitTermination()
+    changes = f"{tmp_path}/out/changes/B"
+    for n in range(5):
+        patients = spark.read.parquet(f"{tmp_path}/out/delivered/B/batch={n}").select("PATIENT_ID").distinct()
+        assert spark.read.parquet(f"{changes}/level=0/upto={n}").count() == patients.count()
+    assert [list_subdirs(spark, f"{changes}/level={level}") for level in (1, 2)] == [["upto=1", "upto=3"], ["upto=3"]]
+    read = {path.rsplit("/", 2)[0].rsplit("/changes/B/")[-1] + "/" + path.split("/")[-2]
+            for path in stream.current_changes(spark, f"{tmp_path}/out").inputFiles()}
+    assert read == {"level=2/upto=3", "level=0/upto=4"}
+    batch = build_cohort(spark, CohortInputs(spark.createDataFrame([], lookups.extract_a.schema), lookups.extract_b,
+                                             hospital=lookups.hospital, patient_deprivation=lookups.patient_deprivation,
+                                             practice_deprivation=lookups.practice_deprivation))
+    found = current_cohort(spark, f"{tmp_path}/out", lookups.migrations)
+    assert sorted(map(str, found.select(*batch.cohort.columns).collect())) == sorted(map(str, batch.cohort.collect()))
