@@ -35,9 +35,12 @@ from ..functions.names import quote
 from ..functions.stats import poisson_limit_columns
 from ..study import OVERALL, Study
 from .columns import fill_strata
+from .running_sums import many_date_cells
 
 INCIDENCE = "Incidence"
 PREVALENCE = "Prevalence"
+# Study dates up to this many are columns of one aggregate.
+MOST_DATE_COLUMNS = 12
 
 
 def _d(value: dt.date) -> Column:
@@ -126,8 +129,12 @@ def rate_cells(cohort: DataFrame, study: Study, conditions: Sequence[str],
 
     Columns: Measure, Condition, strata..., Date, period_end (incidence only), Numerator,
     days_at_risk, rows_not_at_risk (incidence), population (prevalence). Every strata
-    combination present in the cohort gets every date, zeros included.
+    combination present in the cohort gets every date, zeros included. Many dates, such as months,
+    are counted by running sums instead of a column each.
     """
+    dates = [len(study.incidence_periods()) if m == INCIDENCE else len(study.prevalence_dates()) for m in measures]
+    if min(dates, default=0) > MOST_DATE_COLUMNS:
+        return many_date_cells(cohort, study, conditions, strata, measures)
     return stack_cells(cell_aggregate(cohort, study, conditions, strata, measures), study, strata, measures)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -132,3 +133,25 @@ def test_study_from_mapping():
     assert [a for a, _ in s.incidence_periods()] == [D(2001, 1, 1), D(2001, 4, 1), D(2001, 7, 1), D(2001, 10, 1)]
     with pytest.raises(ValueError):
         Study.from_mapping({"no_such_setting": 1})
+
+
+@pytest.mark.parametrize("after_exit", [True, False])
+def test_many_dates_give_the_same_cells_as_a_column_each(spark, monkeypatch, after_exit):
+    rng = random.Random(3)
+
+    def day():
+        return None if rng.random() < 0.1 else D(2000, 1, 1) + dt.timedelta(rng.randint(0, 1600))
+
+    odd = [D(2001, 1, 1), D(2000, 12, 31), D(2003, 12, 31), D(2004, 1, 1), D(2002, 2, 1)]
+    rows = [(day(), day(), day(), rng.choice([None, day()]), None, rng.choice(["F", "M", "", None])) for _ in range(400)]
+    rows += [(a, b, c, a, None, "F") for a in odd for b in odd for c in odd]
+    cohort = spark.createDataFrame(rows, "INDEX_DATE date, END_DATE date, BD_X date, BD_Y date, BD_NEVER date, SEX string")
+    study = Study(step_years=0, step_months=1, count_events_after_exit=after_exit, prevalence_start=D(2001, 1, 31))
+    found = {}
+    for most in (0, 1000):
+        monkeypatch.setattr(R, "MOST_DATE_COLUMNS", most)
+        for strata in ((), ("SEX",)):
+            cells = R.rate_cells(cohort, study, ["BD_X", "BD_Y", "BD_NEVER"], strata)
+            found[most, strata] = cells.columns, sorted(map(str, cells.collect()))
+    assert found[0, ()] == found[1000, ()] and found[0, ("SEX",)] == found[1000, ("SEX",)]
+    assert len(found[0, ()][1]) == 3 * (36 + 36)
