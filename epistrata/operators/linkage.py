@@ -49,10 +49,10 @@ def link_stats(extract_a: DataFrame, extract_b: DataFrame, migrations: DataFrame
         F.count_if(~F.col("in_a") & ~F.col("in_b")).alias("n_notA_notB"))
 
 
-def migrated_practices(extract_b: DataFrame, migrations: DataFrame) -> DataFrame:
+def migrated_practices(extract_b: DataFrame, migrations: DataFrame, col: str = "PRACTICE_ID") -> DataFrame:
     """Source-A practice ids whose mapped source-B practice is present in ``extract_b``."""
     m = migration_map(migrations)
-    b_set = practice_set(extract_b)
+    b_set = practice_set(extract_b, col)
     return m.join(b_set, m.practice_b == b_set.practice, "left_semi").select("practice_a")
 
 

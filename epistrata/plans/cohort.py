@@ -6,15 +6,15 @@ columns of both sources, type dates (quarantining rows whose follow-up dates are
 present but invalid), link hospital records one-to-one, link deprivation, and band
 deprivation and age.
 
-Shuffles: one per extract for deduplication (keyed by patient), one for each
-patient-level lookup (keyed by patient id as text). The migration map and the
-practice lookup are broadcast behind a size check. The stacked, deduplicated rows are
-written once to the shared checkpoint folder, which cuts the lineage and lets the
-uniqueness checks read only the key column.
+The latest row of each patient is stored once, in buckets of the patient id. Everything after
+that reads this table: the patient-level lookups are brought to its buckets, so the rows of the
+cohort are shuffled a single time, by deduplication. The migration map and the practice lookup are
+broadcast behind a size check. A lost executor repeats no more than its part of the last step.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,10 +25,10 @@ from ..functions.dates import ISO, is_invalid_date
 from ..functions.names import quote
 from ..operators.columns import (coalesce_sources, decile_to_quintile, map_conditions, normalise_columns,
                                  parse_int, standard_headers, threshold_band, type_dates)
-from ..operators.dedup import deduplicate
-from ..operators.linkage import (assert_unique, drop_migrated, link_deprivation, link_one_to_one,
-                                 link_stats, union_sources)
-from ..session import new_scratch_path
+from ..operators.dedup import latest_rows
+from ..operators.linkage import (assert_unique, link_deprivation, link_one_to_one, link_stats, migrated_practices,
+                                 union_sources)
+from ..session import sized_broadcast, stored_by_key
 from ..sources import tables as t
 from ..sources.tables import blank_to_null
 
@@ -36,6 +36,7 @@ from ..sources.tables import blank_to_null
 LEADING_COLUMNS = ("PATIENT_ID", "PRACTICE_ID", "PRACTICE_PATIENT_ID", "INDEX_DATE", "END_DATE",
                    "SEX", "AGE", "AGE_CATEGORY", "REGION", "ETHNICITY", "IMD_DECILE")
 SOURCE_COL = "SOURCE"
+AGREES = "__latest_rows_agree"
 
 
 @dataclass(frozen=True)
@@ -96,26 +97,38 @@ def record_json(df: DataFrame, key: str, delivered: str, source: str, reason) ->
                      F.to_json(F.struct(*[F.col(quote(c)) for c in df.columns])).alias("record"))
 
 
+def latest_of_extracts(extracts: dict[str, DataFrame], opts: CohortOptions) -> DataFrame:
+    """The latest row of each patient of all extracts, stored by patient; ``AGREES`` tells whether it is the only one."""
+    found = []
+    for source, extract in extracts.items():
+        latest = latest_rows(extract, opts.key, opts.delivered_col)
+        rows = latest.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(extract.columns)],
+                             F.col("high.d").eqNullSafe(F.col("low.d")).alias(AGREES))
+        found.append(normalise_columns(rows).withColumn(SOURCE_COL, F.lit(source)))
+    return stored_by_key(reduce(union_sources, found), opts.key, "latest-rows")
+
+
 def stacked_extracts(inputs: CohortInputs, opts: CohortOptions = CohortOptions()):
     """Deduplicated, normalised and stacked extract rows, plus their quarantine parts."""
-    kept: dict[str, DataFrame] = {}
-    conflicts = []
+    extracts = {}
     for source, extract in (("B", inputs.extract_b), ("A", inputs.extract_a)):
-        if extract is None:
-            continue
-        extract = standard_headers(extract, dict(opts.header_spelling))
-        if opts.delivered_before:
-            extract = extract.where(F.col(opts.delivered_col) < F.lit(opts.delivered_before).cast("timestamp"))
-        found = deduplicate(extract, opts.key, opts.delivered_col, new_scratch_path(extract.sparkSession, "latest-rows"))
-        conflicts.append(record_json(found.conflicting_rows(extract, opts.key), opts.key, opts.delivered_col, source,
-                                      "conflicting latest rows"))
-        kept[source] = normalise_columns(found.kept)
-    if not kept:
+        if extract is not None:
+            extract = standard_headers(extract, dict(opts.header_spelling))
+            if opts.delivered_before:
+                extract = extract.where(F.col(opts.delivered_col) < F.lit(opts.delivered_before).cast("timestamp"))
+            extracts[source] = extract
+    if not extracts:
         raise ValueError("a cohort needs at least one extract")
-    if inputs.migrations is not None and len(kept) == 2:
-        kept["A"] = drop_migrated(kept["A"], kept["B"], inputs.migrations, opts.practice_col)
-    stacked = reduce(union_sources, (df.withColumn(SOURCE_COL, F.lit(source)) for source, df in kept.items()))
-    stacked = blank_to_null(stacked)
+    latest = latest_of_extracts(extracts, opts)
+    differing = sized_broadcast(latest.where(f"not {AGREES}").select(F.col(quote(opts.key)).alias("__key"), F.col(SOURCE_COL).alias("__source")))
+    conflicts = [record_json(extract.join(differing, (extract[opts.key] == F.col("__key")) & (F.col("__source") == source), "left_semi"),
+                             opts.key, opts.delivered_col, source, "conflicting latest rows")
+                 for source, extract in extracts.items()]
+    stacked = latest.where(AGREES).drop(AGREES)
+    if inputs.migrations is not None and len(extracts) == 2:
+        gone = sized_broadcast(migrated_practices(stacked.where(f"{SOURCE_COL} = 'B'"), inputs.migrations, opts.practice_col))
+        stacked = stacked.join(gone, (stacked[opts.practice_col] == gone["practice_a"]) & (stacked[SOURCE_COL] == "A"), "left_anti")
+    stacked = blank_to_null(stacked, but=(opts.key,))           # an expression would lose the buckets
     if opts.mapped_conditions:
         stacked = map_conditions(stacked, opts.mapped_conditions)
     else:
@@ -125,7 +138,7 @@ def stacked_extracts(inputs: CohortInputs, opts: CohortOptions = CohortOptions()
 
 def build_cohort(spark: SparkSession, inputs: CohortInputs, opts: CohortOptions = CohortOptions(),
                  validate: bool = True) -> CohortParts:
-    """Run the cleaning steps; the stacked rows are materialised once in the checkpoint folder."""
+    """Run the cleaning steps over the latest rows, which are stored once."""
     stacked, quarantine = stacked_extracts(inputs, opts)
     bad_index = is_invalid_date(F.col(opts.index_col), opts.date_format)
     bad_end = is_invalid_date(F.col(opts.end_col), opts.date_format)
@@ -143,17 +156,12 @@ def build_cohort(spark: SparkSession, inputs: CohortInputs, opts: CohortOptions
     if opts.age_col in typed.columns:
         typed = typed.withColumn(opts.age_col, parse_int(F.col(opts.age_col)))
 
-    base_path = new_scratch_path(spark, "cohort-base")
-    typed.write.mode("overwrite").parquet(base_path)
-    base = spark.read.parquet(base_path)
-
-    cohort = base
+    cohort = typed
     if inputs.hospital is not None:
         if validate:
-            assert_unique(base, opts.key, "cohort")
-        cohort = link_one_to_one(cohort, inputs.hospital, opts.key, opts.hospital_key, validate=False)
-        if validate:
+            assert_unique(typed, opts.key, "cohort")
             assert_unique(inputs.hospital, opts.hospital_key, "hospital records")
+        cohort = link_one_to_one(cohort, inputs.hospital, opts.key, opts.hospital_key, validate=False)
     cohort = link_deprivation(cohort, inputs.patient_deprivation, inputs.practice_deprivation,
                               opts.key, opts.practice_col)
     cohort = decile_to_quintile(cohort, opts.decile_col, "IMD_QUINTILE")
@@ -177,10 +185,10 @@ def cohort_columns(cohort: DataFrame) -> list[str]:
 def write_cohort(parts: CohortParts, out_dir: str) -> dict[str, str]:
     """Write the cohort, the quarantine and the practice link counts under ``out_dir``."""
     out_dir = out_dir.rstrip("/")
-    paths = {"cohort": f"{out_dir}/cohort", "quarantine": f"{out_dir}/quarantine"}
-    parts.cohort.write.mode("overwrite").parquet(paths["cohort"])
-    parts.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
+    tables = {"cohort": parts.cohort, "quarantine": parts.quarantine}
     if parts.link_stats is not None:
-        paths["link_stats"] = f"{out_dir}/link_stats"
-        parts.link_stats.coalesce(1).write.mode("overwrite").parquet(paths["link_stats"])
+        tables["link_stats"] = parts.link_stats.coalesce(1)
+    paths = {name: f"{out_dir}/{name}" for name in tables}
+    with ThreadPoolExecutor(len(tables)) as pool:               # the small tables in the shadow of the large one
+        list(pool.map(lambda name: tables[name].write.mode("overwrite").parquet(paths[name]), tables))
     return paths

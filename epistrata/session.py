@@ -60,6 +60,22 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/epistrata/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_by_key(df: DataFrame, key: str, label: str) -> DataFrame:
+    """``df`` written to the shared scratch folder in buckets of ``key``, and read again.
+
+    Joins and aggregates on the key then need no shuffle of it. Its name in the catalog, which Spark
+    wants for buckets, is given up again at once.
+    """
+    spark = df.sparkSession
+    path = new_scratch_path(spark, label)
+    name = "stored_" + uuid.uuid4().hex
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).format("parquet").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")                             # the files are its own and stay
+    return stored
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 

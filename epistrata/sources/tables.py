@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def blank_to_null(df: DataFrame) -> DataFrame:
-    """Turn the empty string into NULL in every text column; other values and types keep."""
+def blank_to_null(df: DataFrame, but: Collection[str] = ()) -> DataFrame:
+    """Turn the empty string into NULL in every text column ``but`` some; other values and types keep."""
     cols = []
     for f in df.schema.fields:
         c = F.col(quote(f.name))
-        if f.dataType.simpleString() == "string":
+        if f.dataType.simpleString() == "string" and f.name not in but:
             c = F.when(c != F.lit(""), c)
         cols.append(c.alias(f.name))
     return df.select(*cols)

@@ -148,3 +148,14 @@ def test_variables_without_values_have_a_row(spark):
     t = {r["variable"]: r for r in describe.t_test(people, ["n", "nothing", "one_arm"], "arm").collect()}
     assert t["n"]["df"] == 2 and tuple(t["nothing"])[1:] == (None, None, None)
     assert tuple(t["one_arm"])[1:] == (None, 0, None)
+
+
+def test_the_cohort_is_not_shuffled_again_after_deduplication(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")                # as with large lookups
+    try:
+        cohort = build_cohort(spark, CohortInputs.from_tables(spark, f"{data_root}/sf0.001")).cohort
+        plan = cohort._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [PATIENT_ID" in plan and "Bucketed: true" in plan and "hashpartitioning(PATIENT_ID" not in plan
