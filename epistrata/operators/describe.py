@@ -31,8 +31,8 @@ def _armed(df: DataFrame, arm: str) -> DataFrame:
 
 
 def arms_of(df: DataFrame, arm: str) -> list[str]:
-    """The first three arms at most, in text order: enough to tell whether there are two."""
-    return sorted(r[0] for r in _armed(df, arm).select(F.col(quote(arm)).cast("string")).distinct().limit(3).collect())
+    """The arms in text order; each takes columns of Table 1, so they are few."""
+    return sorted(r[0] for r in _armed(df, arm).select(F.col(quote(arm)).cast("string")).distinct().collect())
 
 
 def level_counts(df: DataFrame, variables: Sequence[str], arm: str) -> DataFrame:
@@ -118,7 +118,7 @@ def t_test(df: DataFrame, variables: Sequence[str], arm: str) -> DataFrame:
     """
     arms = arms_of(df, arm)
     if len(arms) != 2:
-        raise ValueError(f"the t-test needs exactly two arms, found {'more' if len(arms) > 2 else len(arms)}")
+        raise ValueError(f"the t-test needs exactly two arms, found {len(arms)}")
     long = _numeric_long(df, variables, arm).where(F.col("value").isNotNull())
     stats = long.groupBy("variable").pivot("arm", arms).agg(
         F.count("value").alias("n"), F.avg("value").alias("m"), F.var_samp("value").alias("v"))

@@ -106,3 +106,8 @@ def dsr_measure_table(dsr: DataFrame, measure: str) -> DataFrame:
     return (dsr.where(F.col("Measure") == measure)
             .select("Condition", "Group", "Subgroup", "Date", F.col("Rate").alias(measure),
                     "Lower_CI", "Upper_CI", "DSR_Var"))
+
+
+def dsr_file(dsr: DataFrame, measure: str) -> DataFrame:
+    """One measure with the columns in the order of the result files."""
+    return dsr_measure_table(dsr, measure).select("Condition", "Subgroup", "Date", "Group", measure, "Lower_CI", "Upper_CI", "DSR_Var")

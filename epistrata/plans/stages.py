@@ -119,8 +119,8 @@ class StudyRun:
         def build():
             dsr = standardise.standardise(self.strata(), self.weights(), self.study)
             written = write_table(dsr, self.path("dsr_all"))
-            write_table(standardise.dsr_measure_table(written, R.INCIDENCE), self.path("inc_DSR"), True)
-            write_table(standardise.dsr_measure_table(written, R.PREVALENCE), self.path("prev_DSR"), True)
+            for m, name in ((R.INCIDENCE, "inc_DSR"), (R.PREVALENCE, "prev_DSR")):
+                write_table(standardise.dsr_file(written, m), self.path(name), True)
             return True
         self._once("dsr", build)
         return self.table("dsr_all")
@@ -163,7 +163,7 @@ class StudyRun:
             dsr = dsr.withColumn("Condition", disclosure.publication_label(F.col("Condition")))
             written_dsr = write_table(dsr, self.path("Publish/dsr"))
             for m, name in ((R.INCIDENCE, "inc_DSR"), (R.PREVALENCE, "prev_DSR")):
-                write_table(standardise.dsr_measure_table(written_dsr, m), self.path(f"Publish/{name}"), True)
+                write_table(standardise.dsr_file(written_dsr, m), self.path(f"Publish/{name}"), True)
             return True
         self._once("publish", build)
         return self.table("Publish/crude")

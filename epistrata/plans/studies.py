@@ -64,6 +64,13 @@ def mapped_conditions(condition_map: DataFrame, headers: DataFrame) -> tuple[tup
     return tuple(sorted((r["name"], tuple(r["keys"])) for r in rows))
 
 
+def composed(cohort: DataFrame, composites: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Composite conditions in place of their members; those without a column are ignored."""
+    present = {name: [m for m in members if m in cohort.columns] for name, members in composites.items()}
+    alone = {members[0]: name for name, members in present.items() if len(members) == 1}
+    return C.earliest_date(cohort, present).withColumnsRenamed(alone)
+
+
 def configured_rates(spark: SparkSession, tables_dir: str, out_dir: str, region_rules: Sequence,
                      composites: Mapping[str, Sequence[str]] = MAPPED_COMPOSITES, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Crude rates of a study whose condition map, composites and level rules steer the cleaning.
@@ -75,8 +82,7 @@ def configured_rates(spark: SparkSession, tables_dir: str, out_dir: str, region_
     wanted = mapped_conditions(t.read_table(spark, tables_dir, t.CONDITION_MAP), headers)
     write_cohort(build_cohort(spark, inputs, CohortOptions(mapped_conditions=wanted)), f"{out_dir}/cleaned")
     cohort = spark.read.parquet(f"{out_dir}/cleaned/cohort")
-    present = {name: [m for m in members if m in cohort.columns] for name, members in composites.items()}
-    cohort = C.combine_levels(C.earliest_date(cohort, present), "REGION", region_rules)
+    cohort = C.combine_levels(composed(cohort, composites), "REGION", region_rules)
     cohort.write.parquet(f"{out_dir}/cohort")
     return written_rates(spark.read.parquet(f"{out_dir}/cohort"), out_dir, study).withColumn(
         "Condition", F.regexp_replace("Condition", "^BD_", ""))

@@ -12,6 +12,7 @@ from epistrata.operators import describe
 from epistrata.operators import rates as R
 from epistrata.operators.ratios import condition_pairs, practice_case_ratios
 from epistrata.plans import jobs, studies
+from epistrata.plans.stages import study_run
 from epistrata.study import DEFAULT_STUDY, Study
 
 KEYS = ["Measure", "Condition", "Group", "Subgroup", "Date"]
@@ -138,3 +139,21 @@ def test_table_one_is_laid_out_with_and_without_arms(spark):
         (5, "", "median min max", "", "1.5 1.0 2.0", "", "4.0 2.01 4.0")]
     assert [r[7] == "" for r in found] == [False, True, True, False, True] and found[0][7] == "NA"
     assert layout(people.where("arm = 'x'"), ["x"])[0] == (1, "level", "a", "1 (33.33%)", "1 (50.0%)")
+
+
+def test_a_composite_with_one_member_left_takes_its_dates(spark):
+    cohort = spark.sql("SELECT '1' AS PATIENT_ID, DATE'2001-01-02' AS BD_A, DATE'2000-01-01' AS BD_B, DATE'1999-01-01' AS BD_C")
+    found = studies.composed(cohort, {"BD_ONE": ("BD_A", "BD_GONE"), "BD_TWO": ("BD_B", "BD_C"), "BD_NONE": ("BD_GONE",)})
+    assert found.first().asDict() == {"PATIENT_ID": "1", "BD_ONE": dt.date(2001, 1, 2), "BD_TWO": dt.date(1999, 1, 1)}
+
+
+def test_standardised_files_have_their_own_column_order(spark, data_root):
+    run = study_run(spark, f"{data_root}/sf0.001")
+    run.dsr(), run.publish()
+    for name in ("inc_DSR", "Publish/inc_DSR"):
+        assert run.table(name).columns == ["Condition", "Subgroup", "Date", "Group", "Incidence", "Lower_CI", "Upper_CI", "DSR_Var"]
+
+
+def test_table_one_has_every_arm(spark):
+    people = spark.createDataFrame([(arm, "x") for arm in "edcba"], "arm string, sex string")
+    assert describe.arms_of(people, "arm") == list("abcde")
