@@ -73,7 +73,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to WARC archives and assembled again from their records."""
     folder = new_scratch_path(spark, "warc")
     warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
-    captures = written(warc.assemble_captures(warc.read_records(spark, folder))
+    records = written(warc.read_records(spark, folder), "records")                  # read and unzipped once
+    captures = written(warc.assemble_captures(records)
                        .select("record_id", "type", "refers_to", "payload_bytes", "payload_digest",
                                F.col("fields")["page-id"].cast("long").alias("page_id")), "captures")
     # A response stands for itself, so that no row joins on a null.

@@ -24,8 +24,8 @@ SMOOTHING = 0.5
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Lower-cased runs of letters."""
-    return LETTERS.findall(blank(text).lower())
+    """Lower-cased runs of letters; fractions and circled or raised digits are no words by themselves."""
+    return [w for w in LETTERS.findall(blank(text).lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def grams(word: str, n: int) -> list[str]:

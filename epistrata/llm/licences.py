@@ -111,6 +111,7 @@ OPENING_WORDS = 4
 
 # A line with one of these words is a notice and is compared with the templates.
 NOTICE_WORDS = r"(?i)licen[cs]e|spdx|public domain"
+UNNAMED = "\x00"               # begins the names of files without a path
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([.-][^/]*)?$"
 
 
@@ -164,11 +165,13 @@ def scan_licences(files: DataFrame, known: DataFrame | None = None, *, id_col: s
     cosine; the most similar one counts, ties going to the licence first in the alphabet. A licence file is one named like LICENSE or COPYING whose own text has a notice.
 
     Equal lines are compared once, and folders rather than files look for their ancestors. Rows
-    that repeat a path are one file. A null path counts as empty, in the top folder; null and
-    empty texts have no notice. ``known`` (``licence``, ``notice``) replaces the built-in templates.
+    that repeat a path are one file. A file without a path has its own notice's licence or none;
+    null and empty texts have no notice. ``known`` (``licence``, ``notice``) replaces the built-in templates.
     """
     known = known if known is not None else templates(files.sparkSession)
-    files = files.select(files[id_col].alias("doc_id"), F.coalesce(files[path_col], F.lit("")).alias("path"),
+    # Files without a path are known by their text, as their notices depend on it alone.
+    unnamed = F.concat(F.lit(UNNAMED), F.coalesce(F.sha1(files[text_col].cast("binary")), F.lit("")))
+    files = files.select(files[id_col].alias("doc_id"), F.when(files[path_col].isNull(), unnamed).otherwise(files[path_col]).alias("path"),
                          files[text_col].alias("text"))
     n = known.select("notice").distinct().count()
     idf = (known.select("notice").distinct().select("notice", F.explode(F.array_distinct(notice_words(F.col("notice"))))
@@ -190,7 +193,8 @@ def scan_licences(files: DataFrame, known: DataFrame | None = None, *, id_col: s
     own = (lines.join(scored, "line").groupBy("path").agg(F.min("best").alias("best"))
            .select("path", F.col("best.licence").alias("own"), (-F.col("best.col1")).alias("own_similarity")))
 
-    folder = F.regexp_replace("path", r"/?[^/]*$", "")
+    named = ~F.startswith("path", F.lit(UNNAMED))
+    folder = F.when(named, F.regexp_replace("path", r"/?[^/]*$", ""))
     holding = (own.where(F.col("path").rlike(LICENCE_FILE))
                .groupBy(folder.alias("above")).agg(F.min(F.struct("path", "own", "own_similarity")).alias("holds")))
     steps = F.split("folder", "/")
@@ -202,7 +206,7 @@ def scan_licences(files: DataFrame, known: DataFrame | None = None, *, id_col: s
     found = (files.select("doc_id", "path", folder.alias("folder")).join(own, "path", "left").join(folders, "folder", "left"))
     mine = F.col("own").isNotNull()
     return found.select(
-        "doc_id", "path", F.coalesce("own", "holds.own").alias("licence"),
+        "doc_id", F.when(named, F.col("path")).alias("path"), F.coalesce("own", "holds.own").alias("licence"),
         F.coalesce("own_similarity", "holds.own_similarity").alias("similarity"),
         F.when(mine, "notice").when(F.col("holds").isNotNull(), "folder").alias("origin"),
         F.when(~mine, F.col("holds.path")).alias("licence_path"))

@@ -38,6 +38,11 @@ def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
         spark.conf.set(key, str(rows))
 
 
+def tasks_for(files: DataFrame, most: int = 10_000) -> int:
+    """A task for each row of a list of files; as the number is set, small rows are not put together."""
+    return max(1, min(most, files.count()))
+
+
 def default_tokenizer() -> str:
     """The word-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

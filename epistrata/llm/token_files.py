@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .texts import blank, default_tokenizer, small_batches
+from .texts import blank, default_tokenizer, small_batches, tasks_for
 from .word_encoder import read_tokenizer, worker_encoder
 
 MAGIC = b"EFTOK001"
@@ -174,9 +174,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{folder.rstrip('/')}/files"
     before = Window.orderBy("part", "seq").rowsBetween(Window.unboundedPreceding, -1)
     # One row per file of millions of tokens: the running sum is over a short table.
-    files = (spark.read.parquet(f"{folder.rstrip('/')}/manifest")
-             .select("name", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
-             .repartition("name"))
+    manifest = spark.read.parquet(f"{folder.rstrip('/')}/manifest")
+    files = (manifest.select("name", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
+             .repartition(tasks_for(manifest)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(target)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import sized_broadcast
 from .components import written
-from .texts import blank, small_batches
+from .texts import blank, small_batches, tasks_for
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVE_BYTES = 64_000_000              # an archive is closed once it holds this much payload
@@ -157,8 +157,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 if held:
                     yield pa.RecordBatch.from_pylist(held, schema)
 
-    return (spark.read.parquet(f"{folder.rstrip('/')}/manifest").select("name").repartition("name")
-            .mapInArrow(read, RECORDS))
+    manifest = spark.read.parquet(f"{folder.rstrip('/')}/manifest").select("name")
+    return manifest.repartition(tasks_for(manifest)).mapInArrow(read, RECORDS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

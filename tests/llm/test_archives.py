@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from epistrata.llm.licences import scan_licences
 from epistrata.llm.warc import assemble_captures, parse_records, read_records, write_archives
 
@@ -54,8 +56,8 @@ def test_licences_of_files_and_folders(spark):
         (1, "MIT", "notice", None), (3, "Apache-2.0", "notice", None), (4, "BSD-3-Clause", "notice", None),
         (4, "BSD-3-Clause", "notice", None), (5, "CC-BY-SA-4.0", "notice", None)]
     assert [(a, b, d) for a, b, c, d in found if c == "folder"] == [
-        (2, "Apache-2.0", "a/b/COPYING.txt"), (6, "CC-BY-SA-4.0", "LICENSE"), (7, "CC-BY-SA-4.0", "LICENSE"),
-        (8, "MIT", "a/LICENSE"), (9, "MIT", "a/LICENSE")]
+        (2, "Apache-2.0", "a/b/COPYING.txt"), (6, "CC-BY-SA-4.0", "LICENSE"), (8, "MIT", "a/LICENSE"),
+        (9, "MIT", "a/LICENSE")]
     nothing = spark.createDataFrame([(1, "a/b", "text")], "doc_id long, path string, text string")
     assert [tuple(r) for r in scan_licences(nothing).collect()] == [(1, "a/b", None, None, None, None)]
     assert scan_licences(nothing.limit(0)).count() == 0
@@ -83,3 +85,18 @@ def test_licences_by_headers_and_bodies(spark):
     found = {r["path"]: r["licence"] for r in scan_licences(files).collect()}
     assert found == {"a/LICENSE": "MIT", "a/b/c/x.py": "MIT", "a/2.py": "GPL-2.0", "a/3.py": "GPL-3.0", "a/i.c": "ISC",
                      "l/COPYING": "LGPL-3.0", "l/m/y": "LGPL-3.0", "z": None}
+
+
+def test_files_without_a_path_share_nothing(spark):
+    rows = [(1, None, "Released under the MIT License"), (2, None, "a poem"), (3, None, None), (4, "LICENSE", "MIT License"), (5, None, "")]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {r.doc_id: (r.path, r.licence) for r in found} == {1: (None, "MIT"), 2: (None, None), 3: (None, None), 4: ("LICENSE", "MIT"),
+                                                              5: (None, None)}
+
+
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", "x") for i in range(40)], "page_id long, url string, html string")
+    write_archives(pages.repartition(8), f"file://{tmp_path}/out")
+    records = read_records(spark, f"file://{tmp_path}/out")
+    archives = len(list(Path(tmp_path, "out", "archives").glob("*.gz")))
+    assert archives > 1 and records.select(F.spark_partition_id()).distinct().count() > 1

@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from epistrata.llm import near_duplicates, near_vectors
+from epistrata.llm import components, near_duplicates, near_vectors
 from epistrata.llm.components import connected_components
 from epistrata.llm.texts import whitespace_words
 
@@ -42,6 +43,15 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(components, "written", lambda df, label, write=components.written: tables.append(label) or write(df, label))
+    chain = spark.range(10_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected_components(chain)
+    assert found.select("component").distinct().count() == 1 and found.count() == 10_001
+    assert tables.count("links") <= 21 and found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
 @pytest.mark.parametrize("block", [256, 8])
 def test_documents_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)

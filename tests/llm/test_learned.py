@@ -43,6 +43,8 @@ def test_language_of_odd_texts(spark):
     found = [r[0]["lang"] for r in docs.orderBy("doc_id").select(language.predict_language(spark, F.col("text"), model)).collect()]
     assert found == ["und"] * 4 + ["aa"] * 3
     assert language.keep_identified(docs, model).columns == docs.columns
+    numerals = docs.limit(1).select(F.explode(F.array(F.lit("½ ² ①"), F.lit("x²"))).alias("text"))
+    assert [r[0]["lang"] for r in numerals.select(language.predict_language(spark, F.col("text"), model)).collect()] == ["und", "aa"]
     nothing = language.fit_languages(docs.limit(0))
     assert {r[0]["lang"] for r in docs.select(language.predict_language(spark, F.col("text"), nothing)).collect()} == {"und"}
 
