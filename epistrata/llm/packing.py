@@ -22,7 +22,7 @@ class Limits:
     """What one sequence may hold: tokens, segments (pieces) and loss-bearing tokens."""
 
     tokens: int = 2048
-    segments: int = 2048
+    segments: int = 64
     loss_tokens: int = 2048
 
     def __post_init__(self):
