@@ -98,6 +98,35 @@ def test_classes_make_ordered_text_likelier(spark):
     assert all(r["score"] > r["base_score"] + 10 for r in found)
 
 
+def test_every_word_with_context_has_a_class(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "KNOWN_BY_WORKERS", 20)    # the other 100 words choose by a join
+    rng = random.Random(10)
+    first, second = [f"a{i}" for i in range(60)], [f"b{i}" for i in range(60)]
+    common = {w: 5 if i < 8 else 1 for words in (first, second) for i, w in enumerate(words)}
+
+    def text() -> str:
+        return " ".join(rng.choices(words, [common[w] for w in words])[0] for _ in range(40) for words in (first, second))
+
+    docs = spark.createDataFrame([(i, text()) for i in range(100)] + [(200, "once")], "doc_id long, text string")
+    gains = []
+    for texts in (10, 80):                                      # more text gives more words a class
+        training = docs.where(f"doc_id < {texts} or doc_id = 200")
+        model, others = class_model.fit_classes(training, clustered=10, classes=2)
+        found = class_model.score_texts(docs.where("doc_id between 80 and 99"), model, others).collect()
+        gains.append(sum(r["score"] - r["base_score"] for r in found) / sum(r["n_tokens"] for r in found))
+    # Two classes in turn are worth log10(2) = 0.3 after a frequent word, which 45 % of these words are.
+    assert gains[1] > max(gains[0], 0.12)
+    kinds = {r["word"]: r["class"] for r in others.collect()}
+    of = {w: kinds.get(int(class_model.word_hashes(w).view("int64")[0])) for w in [*first, *second, "once"]}
+    assert of["once"] == 2                                      # the class of seldom words
+    assert len({of[w] for w in first} - {None}) == len({of[w] for w in second} - {None}) == 1
+    # After any class, the probabilities of all words, of an unseen one and of the end add up to one.
+    counted = [(c, n) for c, n in zip(model.classes, model.counts)] + [(r["class"], r["n"]) for r in others.collect()]
+    for row in model.weights:
+        total = sum(10 ** row[c] * (n + 0.1) for c, n in [*counted, (2, 0), (3, model.texts)])
+        assert math.isclose(total, 1, rel_tol=1e-9)
+
+
 def test_probabilities_without_training(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = class_model.score_texts(docs, *class_model.fit_classes(docs.limit(0))).collect()
