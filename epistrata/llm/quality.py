@@ -22,6 +22,7 @@ WIDTH = 64
 FEATURES = WIDTH + 5          # the pooled vector and five figures on length and repetition
 TOKENS = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 NEIGHBOURS = 2
+PIECE = 1 << 16               # tokens whose neighbours are added up in one go
 
 
 def text_tokens(text: str | None) -> list[str]:
@@ -38,70 +39,97 @@ def index_vectors(words: list[str]) -> np.ndarray:
     return out
 
 
-def fit_word_vectors(texts: DataFrame, *, text_col: str = "text", max_documents: int = 5_000,
-                     max_words: int = 5_000) -> dict[str, np.ndarray]:
-    """Context vectors of the ``max_words`` most frequent tokens in about ``max_documents`` texts.
+@dataclass
+class WordVectors:
+    """A context vector for each of the most frequent words; all other words share the remaining rows by a hash."""
 
-    A token's vector is the scaled sum of the index vectors of its neighbours, two to each side,
-    added to its own index vector. Tokens outside the list keep their index vector alone.
-    """
-    small_batches(texts.sparkSession)
-    sample = hashed_sample(texts.select(texts[text_col].alias("text")).where("text is not null"), "text", max_documents,
-                           seed=8)
+    place: dict[str, int]
+    contexts: np.ndarray
+
+    def places(self, words: list[str]) -> np.ndarray:
+        own, shared = self.place, len(self.contexts) - len(self.place)
+        return np.fromiter((own[w] if w in own else len(own) + zlib.crc32(w.encode("utf-8", "replace")) % shared for w in words),
+                           dtype=np.int64, count=len(words))
 
+    def vectors(self, words: list[str]) -> np.ndarray:
+        return index_vectors(words) + self.contexts[self.places(words)]
+
+
+def _frequent_words(texts: DataFrame, at_most: int) -> list[str]:
+    """The most frequent tokens of all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
+
+        def flush() -> pa.RecordBatch:
+            out = pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+                                             names=["word", "n"])
+            found.clear()
+            return out
+
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 found.update(text_tokens(text))
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
-                                         names=["word", "n"])
+            if len(found) > 1_000_000:
+                yield flush()
+        yield flush()
 
-    frequent = (sample.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "word").limit(max_words).collect())
-    words = [r["word"] for r in frequent]
-    place = {w: i for i, w in enumerate(words)}
+    return [r["word"] for r in texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            .orderBy(F.desc("n"), "word").limit(at_most).collect()]
+
+
+def fit_word_vectors(texts: DataFrame, *, text_col: str = "text", own_vectors: int = 8192,
+                     shared_vectors: int = 8192) -> WordVectors:
+    """Context vectors of the words of all ``texts``.
+
+    A context vector is the scaled sum of the index vectors of a word's neighbours, two to each
+    side, over every text. The ``own_vectors`` most frequent words have one each. All others share
+    ``shared_vectors`` by a hash, so that the model that goes to every worker has a fixed size.
+    """
+    small_batches(texts.sparkSession)
+    texts = texts.select(texts[text_col].alias("text")).where("text is not null")
+    words = _frequent_words(texts, own_vectors)
+    size = len(words) + shared_vectors
+    shared = texts.sparkSession.sparkContext.broadcast(WordVectors(dict(zip(words, range(len(words)))), np.zeros((size, 0))))
+    columns = [f"d{i}" for i in range(WIDTH)]
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(WIDTH, index_vectors)
-        sums = np.zeros((len(words) + 1, WIDTH), dtype=np.float64)
+        def learn(new: list[str]) -> np.ndarray:                # index vectors, and where to add a word's neighbours
+            return np.hstack([index_vectors(new), shared.value.places(new)[:, None].astype(np.float32)])
+
+        table = WordTable(WIDTH + 1, learn)
+        sums = np.zeros((size, WIDTH))
         for batch in batches:
-            split = [text_tokens(t) for t in batch.column("text").to_pylist()]
-            for tokens, rows in zip(split, table.rows(split)):
-                own = np.array([place.get(t, len(words)) for t in tokens], dtype=np.int64)
-                near = np.zeros((len(rows), WIDTH), dtype=np.float32)
-                vectors = table.table[rows]
-                for step in range(1, NEIGHBOURS + 1):
-                    near[step:] += vectors[:-step]
-                    near[:-step] += vectors[step:]
-                order = np.argsort(own, kind="stable")
-                if len(order):
-                    found, first = np.unique(own[order], return_index=True)
-                    sums[found] += np.add.reduceat(near[order], first, axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array([sums[:-1].tobytes()], pa.binary())], names=["sums"])
-
-    # A few tasks over a bounded sample, each with one small matrix to add up here.
-    total = np.zeros((len(words), WIDTH))
-    for r in sample.repartition(4).mapInArrow(contexts, "sums binary").collect():
-        total += np.frombuffer(r["sums"]).reshape(-1, WIDTH)
-    total /= np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)
-    return dict(zip(words, (index_vectors(words) + 0.5 * total).astype(np.float32))) if words else {}
+            for rows in table.rows([text_tokens(t) for t in batch.column("text").to_pylist()]):
+                for at in range(0, len(rows), PIECE):           # a very long text in pieces, each with its neighbours
+                    first, last = max(0, at - NEIGHBOURS), at + PIECE + NEIGHBOURS
+                    found = table.table[rows[first:last]]
+                    vectors, own = found[:, :WIDTH], found[:, WIDTH].astype(np.int64)
+                    near = np.zeros_like(vectors)
+                    for step in range(1, NEIGHBOURS + 1):
+                        near[step:] += vectors[:-step]
+                        near[:-step] += vectors[step:]
+                    near, own = near[at - first:at - first + PIECE], own[at - first:at - first + PIECE]
+                    order = np.argsort(own, kind="stable")
+                    found, starts = np.unique(own[order], return_index=True)
+                    sums[found] += np.add.reduceat(near[order], starts, axis=0)
+        touched = np.flatnonzero(sums.any(axis=1))
+        # Halves add up to whole numbers of halves, which are exact in any order.
+        halves = np.rint(2 * sums[touched]).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(touched), *map(pa.array, halves.T.copy())], names=["place", *columns])
+
+    total = np.zeros((size, WIDTH))
+    found = (texts.mapInArrow(contexts, ", ".join(f"{c} long" for c in ["place", *columns]))
+             .groupBy("place").agg(*(F.sum(c).alias(c) for c in columns)).toArrow())      # at most ``size`` rows
+    total[found.column("place").to_numpy()] = np.stack([found.column(c).to_numpy() for c in columns], axis=1)
+    total *= 0.5 / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)
+    return WordVectors(shared.value.place, total.astype(np.float32))
 
 
 class Pooler:
     """Documents to features: the mean word vector, and what pooling shows of length and repetition."""
 
-    def __init__(self, word_vectors: dict[str, np.ndarray]):
-        self.word_vectors = word_vectors
-        self.table = WordTable(WIDTH, self._vectors, keep=60_000)
-
-    def _vectors(self, words: list[str]) -> np.ndarray:
-        out = index_vectors(words)
-        for i, w in enumerate(words):
-            known = self.word_vectors.get(w)
-            if known is not None:
-                out[i] = known
-        return out
+    def __init__(self, word_vectors: WordVectors):
+        self.table = WordTable(WIDTH, word_vectors.vectors, keep=60_000)
 
     def features(self, texts: list[str | None]) -> np.ndarray:
         split = [text_tokens(t) for t in texts]
@@ -120,7 +148,7 @@ class Pooler:
 class QualityModel:
     """The word vectors, the scaling of the features, two layers and the temperature of the output."""
 
-    word_vectors: dict[str, np.ndarray]
+    word_vectors: WordVectors
     centre: np.ndarray
     scale: np.ndarray
     layers: tuple

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from epistrata.llm import class_model, language, quality
@@ -66,6 +67,24 @@ def test_quality_of_held_out_texts(spark):
     assert len({round(p, 12) for p in scores[:3]}) == 1         # null, empty and blank texts are alike
 
 
+def test_word_vectors_add_up_the_neighbours_in_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PIECE", 7)
+    rng = random.Random(11)
+    texts = [None, "", "alone", *(sentence(rng, rng.randint(1, 40)) for _ in range(80))]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    found = quality.fit_word_vectors(docs, own_vectors=20, shared_vectors=6)
+    assert len(found.place) == 20 and found.contexts.shape == (26, quality.WIDTH)
+    sums = np.zeros(found.contexts.shape)
+    for text in texts:
+        words = quality.text_tokens(text)
+        for i, word in enumerate(words):
+            near = words[max(0, i - 2):i] + words[i + 1:i + 3]
+            sums[found.places([word])[0]] += quality.index_vectors(near).sum(axis=0)
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    assert np.allclose(found.contexts, 0.5 * sums / np.maximum(lengths, 1e-9), atol=1e-6)
+    assert (lengths[:20] > 0).all()
+
+
 def test_quality_without_labels(spark):
     docs = spark.createDataFrame([(1, "text"), (2, None)], "doc_id int, text string")
     model = quality.fit_quality(docs, spark.createDataFrame([], "doc_id int, quality int"))
