@@ -30,12 +30,18 @@ def text_tokens(text: str | None) -> list[str]:
     return TOKENS.findall(blank(text).lower())
 
 
+def _index_entries(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Four columns and signs for each word, drawn from a hash of it."""
+    h = np.array([zlib.crc32(w.encode("utf-8", "replace")) for w in words], dtype=np.int64)[:, None]
+    k = np.arange(4)
+    return (h >> (6 * k)) % WIDTH, 1 - 2 * (h >> (24 + k) & 1)
+
+
 def index_vectors(words: list[str]) -> np.ndarray:
-    """Each word's own sparse random vector: up to four entries of +-0.5, drawn from a hash of the word."""
-    h = np.array([zlib.crc32(w.encode("utf-8", "replace")) for w in words], dtype=np.int64)
+    """Each word's own sparse random vector: up to four entries of +-0.5."""
+    columns, signs = _index_entries(words)
     out = np.zeros((len(words), WIDTH), dtype=np.float32)
-    for k in range(4):
-        np.add.at(out, (np.arange(len(words)), (h >> (6 * k)) % WIDTH), 0.5 - (h >> (24 + k) & 1))
+    np.add.at(out, (np.arange(len(words))[:, None], columns), 0.5 * signs)
     return out
 
 
@@ -93,29 +99,30 @@ def fit_word_vectors(texts: DataFrame, *, text_col: str = "text", own_vectors: i
     columns = [f"d{i}" for i in range(WIDTH)]
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def learn(new: list[str]) -> np.ndarray:                # index vectors, and where to add a word's neighbours
-            return np.hstack([index_vectors(new), shared.value.places(new)[:, None].astype(np.float32)])
+        def learn(new: list[str]) -> np.ndarray:                # where a word's neighbours are added, and what it adds to theirs
+            return np.hstack([shared.value.places(new)[:, None] * WIDTH, *_index_entries(new)])
+
+        table = WordTable(9, learn)
+        sums = np.zeros((size + 1) * WIDTH, dtype=np.int64)     # the last row is for the gaps between texts
+        gap = np.full(NEIGHBOURS, -1)
+
+        def entries(rows: np.ndarray) -> np.ndarray:
+            found = table.table[rows].astype(np.int64)
+            found[rows < 0] = [size * WIDTH] + [0] * 8          # adds nothing to a text's words
+            return found
 
-        table = WordTable(WIDTH + 1, learn)
-        sums = np.zeros((size, WIDTH))
         for batch in batches:
-            for rows in table.rows([text_tokens(t) for t in batch.column("text").to_pylist()]):
-                for at in range(0, len(rows), PIECE):           # a very long text in pieces, each with its neighbours
-                    first, last = max(0, at - NEIGHBOURS), at + PIECE + NEIGHBOURS
-                    found = table.table[rows[first:last]]
-                    vectors, own = found[:, :WIDTH], found[:, WIDTH].astype(np.int64)
-                    near = np.zeros_like(vectors)
-                    for step in range(1, NEIGHBOURS + 1):
-                        near[step:] += vectors[:-step]
-                        near[:-step] += vectors[step:]
-                    near, own = near[at - first:at - first + PIECE], own[at - first:at - first + PIECE]
-                    order = np.argsort(own, kind="stable")
-                    found, starts = np.unique(own[order], return_index=True)
-                    sums[found] += np.add.reduceat(near[order], starts, axis=0)
+            rows = table.rows([text_tokens(t) for t in batch.column("text").to_pylist()])
+            rows = np.concatenate([part for text in rows for part in (text, gap)])
+            for at in range(0, len(rows), PIECE):               # pairs of neighbours whose first is in this piece
+                found = entries(rows[at:at + PIECE + NEIGHBOURS])
+                for step in range(1, NEIGHBOURS + 1):
+                    first, second = found[:-step][:PIECE], found[step:][:PIECE]
+                    for own, near in ((first, second), (second, first)):
+                        np.add.at(sums, (own[:, :1] + near[:, 1:5]).ravel(), near[:, 5:].ravel())
+        sums = sums.reshape(-1, WIDTH)[:size]
         touched = np.flatnonzero(sums.any(axis=1))
-        # Halves add up to whole numbers of halves, which are exact in any order.
-        halves = np.rint(2 * sums[touched]).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(touched), *map(pa.array, halves.T.copy())], names=["place", *columns])
+        yield pa.RecordBatch.from_arrays([pa.array(touched), *map(pa.array, sums[touched].T.copy())], names=["place", *columns])
 
     total = np.zeros((size, WIDTH))
     found = (texts.mapInArrow(contexts, ", ".join(f"{c} long" for c in ["place", *columns]))
