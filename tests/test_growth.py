@@ -5,10 +5,12 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 
 from epistrata.operators.dedup import aggregated_by, latest_rows
+from epistrata.plans.cohort import CohortInputs, build_cohort
 
 DAY = dt.datetime(2008, 1, 1)
 
@@ -40,3 +42,11 @@ def test_patients_with_very_many_rows_are_folded_first(spark):
     df = spark.createDataFrame([(k, i) for k, n in (("often", 30), (None, 20), ("once", 1)) for i in range(n)], "k string, v int")
     found = aggregated_by(df, "k", lambda rows: rows.groupBy("k").agg({"v": "max"}), many=10)
     assert sorted(map(tuple, found.collect()), key=str) == [("often", 29), ("once", 0), (None, 19)]
+
+
+def test_generated_code_of_the_cohort_is_compiled(spark, extract):
+    """The JVM interprets methods of more than 8000 bytes."""
+    more = {f"BD_MEDI__CPRDAURUM_X{i}": extract["INDEX_DATE"] for i in range(25)}
+    cohort = build_cohort(spark, CohortInputs(None, extract.withColumns(more))).cohort
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(cohort, "codegen")))) < 8000
+    assert cohort.count() == 50 and cohort.first()["BD_X24"] == dt.date(2000, 1, 1)
