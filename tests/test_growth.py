@@ -11,6 +11,7 @@ import pytest
 
 from epistrata.operators.dedup import aggregated_by, latest_rows
 from epistrata.plans.cohort import CohortInputs, build_cohort
+from epistrata.streaming.cohort import merged_changes
 
 DAY = dt.datetime(2008, 1, 1)
 
@@ -38,6 +39,15 @@ def test_extract_rows_are_not_sorted_before_the_shuffle(extract):
     assert not sorts_before_shuffle(latest_rows(extract, "PATIENT_ID", "RECEIVED_AT"))
 
 
+def test_changes_are_not_sorted_before_the_shuffle(spark):
+    pair = "struct<r: long, d: long>"
+    changes = spark.createDataFrame([("A", "1", "x", (1, 5), (-1, 5)), ("A", "1", "y", (2, 6), (-2, 6))],
+                                    f"SOURCE string, PATIENT_ID string, SEX string, high {pair}, low {pair}")
+    merged = merged_changes(changes, "PATIENT_ID")
+    assert not sorts_before_shuffle(merged)
+    assert [r["SEX"] for r in merged.collect()] == ["y"]
+
+
 def test_patients_with_very_many_rows_are_folded_first(spark):
     df = spark.createDataFrame([(k, i) for k, n in (("often", 30), (None, 20), ("once", 1)) for i in range(n)], "k string, v int")
     found = aggregated_by(df, "k", lambda rows: rows.groupBy("k").agg({"v": "max"}), many=10)
