@@ -10,6 +10,7 @@ import re
 import pytest
 
 from epistrata.operators.dedup import aggregated_by, latest_rows
+from epistrata.plans.batches import write_condition_batches
 from epistrata.plans.cohort import CohortInputs, build_cohort
 from epistrata.streaming.cohort import merged_changes
 
@@ -60,3 +61,9 @@ def test_generated_code_of_the_cohort_is_compiled(spark, extract):
     cohort = build_cohort(spark, CohortInputs(None, extract.withColumns(more))).cohort
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(cohort, "codegen")))) < 8000
     assert cohort.count() == 50 and cohort.first()["BD_X24"] == dt.date(2000, 1, 1)
+
+
+def test_condition_batches_are_in_order(spark, tmp_path):
+    cohort = spark.createDataFrame([("1", DAY, DAY, DAY, DAY, DAY)], ["PATIENT_ID", "INDEX_DATE", "END_DATE", "BD_A", "BD_B", "BD_C"])
+    found = write_condition_batches(spark, cohort, str(tmp_path), batch_size=2).collect()
+    assert [tuple(r) for r in found] == [(1, ["BD_A", "BD_B"], 1, 5), (2, ["BD_C"], 1, 4)]
