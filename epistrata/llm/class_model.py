@@ -296,7 +296,7 @@ def fit_classes(texts: DataFrame, *, text_col: str = "text", clustered: int = CL
     others = _choose(found.where("word is not null").select("word", "slot", "n"), _gains(table))
     table += _class_pairs(others.select("class", F.explode("near").alias("x")).select("class", "x.slot", "x.n"), size)
 
-    sizes = np.bincount(own[:-1], n + ADDED, size)              # of each class, with what is added to its words' counts
+    sizes = np.bincount(own[:-1], n + ADDED, size).astype(float)              # of each class, with what is added to its words' counts
     for r in others.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         sizes[r["class"]] += r["n"] + ADDED * r["words"]
     sizes[-2:] += ADDED, n_texts + ADDED                        # words never seen, and the ends
