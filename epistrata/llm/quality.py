@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .texts import blank, hashed_sample, kept_by_worker, small_batches
-from .word_table import WordTable
+from .word_table import SplitTable, WordTable
 
 WIDTH = 64
 FEATURES = WIDTH + 5          # the pooled vector and five figures on length and repetition
@@ -30,21 +30,27 @@ def text_tokens(text: str | None) -> list[str]:
     return TOKENS.findall(blank(text).lower())
 
 
-def _index_entries(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Four columns and signs for each word, drawn from a hash of it."""
-    h = np.array([zlib.crc32(w.encode("utf-8", "replace")) for w in words], dtype=np.int64)[:, None]
-    k = np.arange(4)
+def _hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in words), dtype=np.int64, count=len(words))
+
+
+def _index_entries(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Four columns and signs for each word, drawn from its hash."""
+    h, k = hashes[:, None], np.arange(4)
     return (h >> (6 * k)) % WIDTH, 1 - 2 * (h >> (24 + k) & 1)
 
 
-def index_vectors(words: list[str]) -> np.ndarray:
-    """Each word's own sparse random vector: up to four entries of +-0.5."""
-    columns, signs = _index_entries(words)
-    out = np.zeros((len(words), WIDTH), dtype=np.float32)
-    np.add.at(out, (np.arange(len(words))[:, None], columns), 0.5 * signs)
+def add_index_vectors(hashes: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``out`` with each word's own sparse random vector added: up to four entries of +-0.5."""
+    for column, sign in zip(*(x.T for x in _index_entries(hashes))):
+        out[np.arange(len(hashes)), column] += 0.5 * sign
     return out
 
 
+def index_vectors(words: list[str]) -> np.ndarray:
+    return add_index_vectors(_hashes(words), np.zeros((len(words), WIDTH), dtype=np.float32))
+
+
 @dataclass
 class WordVectors:
     """A context vector for each of the most frequent words; all other words share the remaining rows by a hash."""
@@ -52,13 +58,13 @@ class WordVectors:
     place: dict[str, int]
     contexts: np.ndarray
 
-    def places(self, words: list[str]) -> np.ndarray:
-        own, shared = self.place, len(self.contexts) - len(self.place)
-        return np.fromiter((own[w] if w in own else len(own) + zlib.crc32(w.encode("utf-8", "replace")) % shared for w in words),
-                           dtype=np.int64, count=len(words))
+    def places(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
+        own = np.fromiter((self.place.get(w, -1) for w in words), dtype=np.int64, count=len(words))
+        return np.where(own >= 0, own, len(self.place) + hashes % max(1, len(self.contexts) - len(self.place)))
 
     def vectors(self, words: list[str]) -> np.ndarray:
-        return index_vectors(words) + self.contexts[self.places(words)]
+        hashes = _hashes(words)
+        return add_index_vectors(hashes, self.contexts[self.places(words, hashes)])
 
 
 def _frequent_words(texts: DataFrame, at_most: int) -> list[str]:
@@ -67,14 +73,17 @@ def _frequent_words(texts: DataFrame, at_most: int) -> list[str]:
         found: Counter = Counter()
 
         def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
-                                             names=["word", "n"])
+            words: Counter = Counter()                          # no token spans white space, so each piece is split once
+            for piece, n in found.items():
+                for word in TOKENS.findall(piece):
+                    words[word] += n
             found.clear()
-            return out
+            return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())],
+                                              names=["word", "n"])
 
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                found.update(text_tokens(text))
+                found.update(blank(text).lower().split())
             if len(found) > 1_000_000:
                 yield flush()
         yield flush()
@@ -100,19 +109,20 @@ def fit_word_vectors(texts: DataFrame, *, text_col: str = "text", own_vectors: i
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def learn(new: list[str]) -> np.ndarray:                # where a word's neighbours are added, and what it adds to theirs
-            return np.hstack([shared.value.places(new)[:, None] * WIDTH, *_index_entries(new)])
+            hashes = _hashes(new)
+            return np.hstack([shared.value.places(new, hashes)[:, None] * WIDTH, *_index_entries(hashes)])
 
-        table = WordTable(9, learn)
+        table = SplitTable(WordTable(9, learn), TOKENS.findall)
         sums = np.zeros((size + 1) * WIDTH, dtype=np.int64)     # the last row is for the gaps between texts
         gap = np.full(NEIGHBOURS, -1)
 
         def entries(rows: np.ndarray) -> np.ndarray:
-            found = table.table[rows].astype(np.int64)
+            found = table.words.table[rows].astype(np.int64)
             found[rows < 0] = [size * WIDTH] + [0] * 8          # adds nothing to a text's words
             return found
 
         for batch in batches:
-            rows = table.rows([text_tokens(t) for t in batch.column("text").to_pylist()])
+            rows = table.rows([blank(t).lower() for t in batch.column("text").to_pylist()])
             rows = np.concatenate([part for text in rows for part in (text, gap)])
             for at in range(0, len(rows), PIECE):               # pairs of neighbours whose first is in this piece
                 found = entries(rows[at:at + PIECE + NEIGHBOURS])
@@ -136,14 +146,14 @@ class Pooler:
     """Documents to features: the mean word vector, and what pooling shows of length and repetition."""
 
     def __init__(self, word_vectors: WordVectors):
-        self.table = WordTable(WIDTH, word_vectors.vectors, keep=60_000)
+        self.words = WordTable(WIDTH, word_vectors.vectors, keep=130_000)
+        self.split = SplitTable(self.words, TOKENS.findall)
 
     def features(self, texts: list[str | None]) -> np.ndarray:
-        split = [text_tokens(t) for t in texts]
-        out = np.zeros((len(split), FEATURES), dtype=np.float64)
-        for i, rows in enumerate(self.table.rows(split)):
+        out = np.zeros((len(texts), FEATURES), dtype=np.float64)
+        for i, rows in enumerate(self.split.rows([blank(t).lower() for t in texts])):
             if len(rows):
-                mean = self.table.table[rows].mean(axis=0)
+                mean = self.words.table[rows].mean(axis=0)
                 counts = np.unique(rows, return_counts=True)[1]
                 out[i, :WIDTH] = mean
                 out[i, WIDTH:] = (np.linalg.norm(mean), np.log1p(len(rows)), np.log(len(rows) / len(counts)),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from epistrata.llm import class_model, language, quality
 from epistrata.llm.texts import whitespace_words
+from epistrata.llm.word_table import SplitTable, WordTable
 
 from .made_up import odd_texts, sentence
 
@@ -79,12 +80,31 @@ def test_word_vectors_add_up_the_neighbours_in_all_texts(spark, monkeypatch):
         words = quality.text_tokens(text)
         for i, word in enumerate(words):
             near = words[max(0, i - 2):i] + words[i + 1:i + 3]
-            sums[found.places([word])[0]] += quality.index_vectors(near).sum(axis=0)
+            sums[found.places([word], quality._hashes([word]))[0]] += quality.index_vectors(near).sum(axis=0)
     lengths = np.linalg.norm(sums, axis=1, keepdims=True)
     assert np.allclose(found.contexts, 0.5 * sums / np.maximum(lengths, 1e-9), atol=1e-6)
     assert (lengths[:20] > 0).all()
 
 
+def test_pieces_of_texts_are_split_once():
+    seen = []
+
+    def split(piece):
+        seen.append(piece)
+        return quality.TOKENS.findall(piece)
+
+    words = WordTable(1, lambda new: np.array([[len(w)] for w in new]), keep=40)
+    table, rng = SplitTable(words, split), random.Random(12)
+    texts = ["", "  ", "a,b (c) a,b", "a\u3000b\x1cc...", *(f"{sentence(rng, 9)}." for _ in range(30))]
+    for at in range(0, len(texts), 5):                          # the table starts anew in between
+        own = texts[at:at + 5]
+        for text, rows in zip(own, table.rows(own)):
+            spelt = {row: word for word, row in words.row.items()}
+            assert [spelt[row] for row in rows] == quality.TOKENS.findall(text)
+            assert words.table[rows, 0].tolist() == [len(w) for w in quality.TOKENS.findall(text)]
+    assert seen.count("a,b") == 1
+
+
 def test_quality_without_labels(spark):
     docs = spark.createDataFrame([(1, "text"), (2, None)], "doc_id int, text string")
     model = quality.fit_quality(docs, spark.createDataFrame([], "doc_id int, quality int"))
