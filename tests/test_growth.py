@@ -9,9 +9,10 @@ import re
 
 import pytest
 
+from epistrata import session
 from epistrata.operators.dedup import aggregated_by, latest_rows
 from epistrata.plans.batches import write_condition_batches
-from epistrata.plans.cohort import CohortInputs, build_cohort
+from epistrata.plans.cohort import CohortInputs, CohortOptions, build_cohort, latest_of_extracts
 from epistrata.streaming.cohort import merged_changes
 
 DAY = dt.datetime(2008, 1, 1)
@@ -49,6 +50,17 @@ def test_changes_are_not_sorted_before_the_shuffle(spark):
     assert [r["SEX"] for r in merged.collect()] == ["y"]
 
 
+def test_parts_stay_small_enough_to_sort(spark, extract, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 10)
+    parts = session.parts_for(spark, 200)
+    assert parts * 10 >= 200 and parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    latest = latest_rows(extract, "PATIENT_ID", "RECEIVED_AT")
+    assert re.search(rf"Exchange hashpartitioning\(PATIENT_ID#\d+, {parts}\)", explained(latest, "simple"))
+    stored = latest_of_extracts({"B": extract}, CohortOptions())
+    assert f"out of {parts}" in explained(stored.groupBy("PATIENT_ID").count(), "formatted")
+    assert stored.count() == 50
+
+
 def test_patients_with_very_many_rows_are_folded_first(spark):
     df = spark.createDataFrame([(k, i) for k, n in (("often", 30), (None, 20), ("once", 1)) for i in range(n)], "k string, v int")
     found = aggregated_by(df, "k", lambda rows: rows.groupBy("k").agg({"v": "max"}), many=10)
