@@ -6,11 +6,14 @@ import contextlib
 import datetime as dt
 import io
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from epistrata import session
 from epistrata.operators.dedup import aggregated_by, latest_rows
+from epistrata.operators.linkage import latest_per_key
 from epistrata.plans.batches import write_condition_batches
 from epistrata.plans.cohort import CohortInputs, CohortOptions, build_cohort, latest_of_extracts
 from epistrata.streaming.cohort import merged_changes
@@ -41,6 +44,13 @@ def test_extract_rows_are_not_sorted_before_the_shuffle(extract):
     assert not sorts_before_shuffle(latest_rows(extract, "PATIENT_ID", "RECEIVED_AT"))
 
 
+def test_lookup_lines_are_not_sorted_before_the_shuffle(spark):
+    lines = spark.createDataFrame([(1, "3", 0), (2, "5", 1), (1, "4", 2)], "patid long, imd_decile string, line_no int")
+    latest = latest_per_key([lines], "patid", "imd_decile")
+    assert not sorts_before_shuffle(latest)
+    assert sorted(map(tuple, latest.collect())) == [(1, "4"), (2, "5")]
+
+
 def test_changes_are_not_sorted_before_the_shuffle(spark):
     pair = "struct<r: long, d: long>"
     changes = spark.createDataFrame([("A", "1", "x", (1, 5), (-1, 5)), ("A", "1", "y", (2, 6), (-2, 6))],
@@ -61,6 +71,12 @@ def test_parts_stay_small_enough_to_sort(spark, extract, monkeypatch):
     assert stored.count() == 50
 
 
+def test_parts_are_not_put_together_beyond_what_is_sorted_in_memory(extract, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 100)
+    parts = session.brought_together(extract, "PATIENT_ID").select(F.spark_partition_id().alias("part"), "PATIENT_ID").collect()
+    assert max(Counter(r["part"] for r in parts).values()) <= 100 and len(parts) == 200
+
+
 def test_patients_with_very_many_rows_are_folded_first(spark):
     df = spark.createDataFrame([(k, i) for k, n in (("often", 30), (None, 20), ("once", 1)) for i in range(n)], "k string, v int")
     found = aggregated_by(df, "k", lambda rows: rows.groupBy("k").agg({"v": "max"}), many=10)
