@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,15 +76,14 @@ def configured_rates(spark: SparkSession, tables_dir: str, out_dir: str, region_
                      composites: Mapping[str, Sequence[str]] = MAPPED_COMPOSITES, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Crude rates of a study whose condition map, composites and level rules steer the cleaning.
 
-    Writes ``cohort``, ``inc_crude`` and ``prev_crude`` to ``out_dir``.
+    Writes ``cohort``, what ``write_cohort`` writes beside it, ``inc_crude`` and ``prev_crude`` to ``out_dir``.
     """
     inputs = CohortInputs.from_tables(spark, tables_dir)
     headers = C.header_frame(spark, {"A": inputs.extract_a, "B": inputs.extract_b})
     wanted = mapped_conditions(t.read_table(spark, tables_dir, t.CONDITION_MAP), headers)
-    write_cohort(build_cohort(spark, inputs, CohortOptions(mapped_conditions=wanted)), f"{out_dir}/cleaned")
-    cohort = spark.read.parquet(f"{out_dir}/cleaned/cohort")
-    cohort = C.combine_levels(composed(cohort, composites), "REGION", region_rules)
-    cohort.write.parquet(f"{out_dir}/cohort")
+    parts = build_cohort(spark, inputs, CohortOptions(mapped_conditions=wanted))
+    cohort = C.combine_levels(composed(parts.cohort, composites), "REGION", region_rules)
+    write_cohort(replace(parts, cohort=cohort), out_dir)
     return written_rates(spark.read.parquet(f"{out_dir}/cohort"), out_dir, study).withColumn(
         "Condition", F.regexp_replace("Condition", "^BD_", ""))
 

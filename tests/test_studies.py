@@ -61,6 +61,27 @@ def test_configured_study_ignores_letter_case(spark, data_root, tmp_path, caplog
         "England", "Scotland", "Wales", "Northern Ireland", "Ireland", "null"}
 
 
+def test_configured_cohort_is_written_once(spark, tmp_path):
+    extract = ("PATIENT_ID string, PRACTICE_ID string, INDEX_DATE string, END_DATE string, SEX string, AGE string, AGE_CATEGORY string, "
+               "REGION string, IMD_DECILE string, BD_MEDI__{0}HYPERTENSION string, BD_MEDI__{0}HEARTFAILURE string, RECEIVED_AT timestamp")
+    person = ("2000-01-01", "2004-01-01", "F", "40", "31-40", "London", "3", "2002-05-01", "2001-05-01", dt.datetime(2008, 1, 1))
+    tables = {"extract_a": ([("1", "p1", *person)], extract.format("CPRD_")), "extract_b": ([("2", "p2", *person)], extract.format("CPRDAURUM_")),
+              "practice_migrations": ([(8, 9, 0)], "pracid_a long, pracid_b long, line_no int"),
+              "hospital_records": ([(1, 2)], "patid long, n_admissions int"),
+              "patient_deprivation": ([(1, "4", 0)], "patid long, imd_decile string, line_no int"),
+              "practice_deprivation": ([(1, "4", 0)], "pracid long, imd_decile string, line_no int"),
+              "condition_map": ([("Hypertension", "CPRD_HYPERTENSION", ""), ("Heart failure", "CPRD_HEARTFAILURE", "")],
+                                "Paper_Short_Name string, Gold string, Aurum string")}
+    for name, (data, schema) in tables.items():
+        spark.createDataFrame(data, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    studies.configured_rates(spark, str(tmp_path), str(tmp_path / "out"), jobs.REGION_RULES)
+    written = [p.parent for p in (tmp_path / "out").rglob("_SUCCESS")]
+    assert sorted(p.name for p in written if "INDEX_DATE" in spark.read.parquet(str(p)).columns) == ["cohort"]
+    cohort = spark.read.parquet(str(tmp_path / "out/cohort"))
+    assert rows(cohort.select("PATIENT_ID", "REGION", "BD_Cardiovascular")) == [("1", "England", D(2001, 5, 1)), ("2", "England", D(2001, 5, 1))]
+    assert "BD_Hypertension" not in cohort.columns
+
+
 def test_one_extract_in_its_own_spelling(spark, tmp_path):
     day = dt.datetime(2008, 1, 1)
     names = ["PATIENT_ID", "PRACTICE_ID", "INDEX_DATE", "END_DATE", "SEX", "AGE", "AGE_CATEGORY", "REGION", "IMD_DECILE",
